@@ -97,7 +97,7 @@ ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 def parse_iso_date(c: ColumnOrName) -> Column:
     """YYYY-MM-DD text as a date; any other text, impossible dates and null give null."""
     text = _col(c)
-    return F.when(text.rlike(ISO_DATE), F.try_to_date(text, F.lit("yyyy-MM-dd")))
+    return F.when(text.rlike(ISO_DATE), F.try_to_date(text, "yyyy-MM-dd"))
 
 
 def age_in_years(birth: ColumnOrName, as_of: dt.date, days_back: int = 0, year_days: int = 365) -> Column:
