@@ -146,8 +146,9 @@ def pairwise_pearson(df: DataFrame, columns: Sequence[str], unordered: bool = Fa
     """Sample Pearson correlation of each column pair over rows where both are non-null.
 
     One aggregate computes, for every pair, the pairwise-complete row count,
-    the correlation and each side's variance over those rows; a pair whose
-    side is constant there gets null. Rows: ``col_a, col_b, rows, pearson``.
+    the population co-moment and each side's variance over those rows; the
+    correlation is their ratio, and a pair whose side is constant there gets
+    null (the division is never attempted, so it is safe under ANSI mode). Rows: ``col_a, col_b, rows, pearson``.
     """
     cols = list(columns)
     pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i:]]
@@ -156,13 +157,14 @@ def pairwise_pearson(df: DataFrame, columns: Sequence[str], unordered: bool = Fa
         both = F.col(a).isNotNull() & F.col(b).isNotNull()
         xa = F.when(both, F.col(a).cast("double"))
         xb = F.when(both, F.col(b).cast("double"))
-        aggs += [F.count_if(both).alias(f"n{k}"), F.corr(xa, xb).alias(f"r{k}"),
+        aggs += [F.count_if(both).alias(f"n{k}"), F.covar_pop(xa, xb).alias(f"c{k}"),
                  F.var_pop(xa).alias(f"va{k}"), F.var_pop(xb).alias(f"vb{k}")]
     row = df.agg(*aggs)
     entries = []
     for k, (a, b) in enumerate(pairs):
         defined = (F.col(f"n{k}") >= 2) & (F.col(f"va{k}") > 0) & (F.col(f"vb{k}") > 0)
-        r = F.when(defined, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col(f"r{k}"))))
+        ratio = F.col(f"c{k}") / F.sqrt(F.col(f"va{k}") * F.col(f"vb{k}"))
+        r = F.when(defined, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), ratio)))
         if a == b:
             r = F.when(defined, F.lit(1.0))
         entries.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
