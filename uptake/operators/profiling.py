@@ -145,34 +145,34 @@ def _diff(a, b):
 def pairwise_pearson(df: DataFrame, columns: Sequence[str], unordered: bool = False) -> DataFrame:
     """Sample Pearson correlation of each column pair over rows where both are non-null.
 
-    One aggregate computes, for every pair, the pairwise-complete row count,
-    the population co-moment and each side's variance over those rows; the
-    correlation is their ratio, and a pair whose side is constant there gets
-    null (the division is never attempted, so it is safe under ANSI mode). Rows: ``col_a, col_b, rows, pearson``.
+    Every row is stacked into one ``(pair, a, b)`` row per column pair with
+    both values set, and one grouped aggregate keyed by the pair (a bounded
+    key, combined map-side) computes the row count, the population co-moment
+    and each side's variance. The correlation is their ratio; a pair whose
+    side is constant over its rows gets null, and the division is never
+    attempted then, so it is safe under ANSI mode. Rows:
+    ``col_a, col_b, rows, pearson``; both orders of a pair unless ``unordered``.
     """
+    spark = df.sparkSession
     cols = list(columns)
     pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i:]]
-    aggs = []
-    for k, (a, b) in enumerate(pairs):
-        both = F.col(a).isNotNull() & F.col(b).isNotNull()
-        xa = F.when(both, F.col(a).cast("double"))
-        xb = F.when(both, F.col(b).cast("double"))
-        aggs += [F.count_if(both).alias(f"n{k}"), F.covar_pop(xa, xb).alias(f"c{k}"),
-                 F.var_pop(xa).alias(f"va{k}"), F.var_pop(xb).alias(f"vb{k}")]
-    row = df.agg(*aggs)
-    entries = []
-    for k, (a, b) in enumerate(pairs):
-        defined = (F.col(f"n{k}") >= 2) & (F.col(f"va{k}") > 0) & (F.col(f"vb{k}") > 0)
-        ratio = F.col(f"c{k}") / F.sqrt(F.col(f"va{k}") * F.col(f"vb{k}"))
-        r = F.when(defined, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), ratio)))
-        if a == b:
-            r = F.when(defined, F.lit(1.0))
-        entries.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
-                                F.col(f"n{k}").cast("long").alias("rows"), r.cast("double").alias("pearson")))
-        if not unordered and a != b:
-            entries.append(F.struct(F.lit(b).alias("col_a"), F.lit(a).alias("col_b"),
-                                    F.col(f"n{k}").cast("long").alias("rows"), r.cast("double").alias("pearson")))
-    return row.select(F.explode(F.array(*entries)).alias("_e")).select("_e.*")
+    stacked = df.select(F.explode(F.array(*[
+        F.struct(F.lit(k).alias("pair"), F.col(a).cast("double").alias("a"), F.col(b).cast("double").alias("b"))
+        for k, (a, b) in enumerate(pairs)
+    ])).alias("_p")).select("_p.*").where(F.col("a").isNotNull() & F.col("b").isNotNull())
+    stats = stacked.groupBy("pair").agg(
+        F.count(F.lit(1)).alias("n"), F.covar_pop("a", "b").alias("c"),
+        F.var_pop("a").alias("va"), F.var_pop("b").alias("vb"))
+    rows = [(k, a, b, a == b) for k, (a, b) in enumerate(pairs)]
+    if not unordered:
+        rows += [(k, b, a, False) for k, (a, b) in enumerate(pairs) if a != b]
+    names = spark.createDataFrame(rows, "pair int, col_a string, col_b string, diagonal boolean")
+    defined = (F.col("n") >= 2) & (F.col("va") > 0) & (F.col("vb") > 0)
+    ratio = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col("c") / F.sqrt(F.col("va") * F.col("vb"))))
+    r = F.when(defined, F.when(F.col("diagonal"), F.lit(1.0)).otherwise(ratio))
+    return (F.broadcast(names).join(stats, "pair", "left")
+            .select("col_a", "col_b", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("rows"),
+                    r.cast("double").alias("pearson")))
 
 
 def top_k_per_group(counts: DataFrame, group: str, order: Sequence[Column], k: int, rank: str = "rank",
