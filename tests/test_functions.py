@@ -92,3 +92,18 @@ def test_expressions_stay_in_codegen(spark):
     df = one_column(spark, ["£400 pw"]).select(annualize_amount(F.col("v")).alias("a"))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_csv_round_trip_with_missing_tokens(spark, sf001, tmp_path):
+    from uptake.sources.tables import MISSING_TOKENS, mortgage, read_export_csv, write_csv
+
+    table = mortgage(spark, sf001)
+    out = str(tmp_path / "mortgage_csv")
+    write_csv(table, out)
+    back = read_export_csv(spark, out, "mortgage_holders")
+    assert back.schema == table.schema
+    # Text equal to a missing-value token (empty text, "None", ...) reads back as missing.
+    expected = table.select(*[
+        F.when(F.col(c).isin(*MISSING_TOKENS), None).otherwise(F.col(c)).alias(c) if t == "string" else F.col(c)
+        for c, t in table.dtypes])
+    assert back.exceptAll(expected).count() == 0 and expected.exceptAll(back).count() == 0

@@ -7,6 +7,7 @@ never infer types again.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 L, S, I = T.LongType(), T.StringType(), T.IntegerType()
@@ -67,3 +68,40 @@ def campaign(spark: SparkSession, root: str) -> DataFrame:
 
 def mortgage(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "mortgage_holders")
+
+
+# Whole fields that CSV exports use for a missing value (the common data-frame
+# reader convention); a field equal to one of them is read as null.
+MISSING_TOKENS = (
+    "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
+    "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
+)
+
+
+def read_export_csv(spark: SparkSession, path: str, name: str, missing: tuple[str, ...] = MISSING_TOKENS) -> DataFrame:
+    """Read a CSV export with a header row into the declared schema of table ``name``.
+
+    Every field is read as text first, the missing-value tokens become null,
+    and each column is then cast to its declared type; text that does not
+    parse as that type becomes null rather than failing the job.
+    """
+    schema = SCHEMAS[name]
+    raw = (spark.read.option("header", True).option("escape", '"').option("mode", "PERMISSIVE")
+           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
+    if [c.lower() for c in raw.columns] != [f.name.lower() for f in schema.fields]:
+        raise ValueError(f"{path}: columns {raw.columns} do not match the declared columns of {name}")
+    out = []
+    for source, field in zip(raw.columns, schema.fields):
+        text = F.col(f"`{source}`")
+        cleaned = F.when(text.isin(*missing) | text.isNull(), F.lit(None)).otherwise(text)
+        out.append(cleaned.try_cast(field.dataType).alias(field.name))
+    return raw.select(*out)
+
+
+def write_csv(df: DataFrame, path: str) -> None:
+    """Write a table as CSV with a header row, replacing what was there; nulls as empty fields.
+
+    Spaces around values are kept (Spark's writer trims them by default).
+    """
+    (df.write.mode("overwrite").option("header", True)
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
