@@ -200,3 +200,36 @@ def test_cramers_v_brute_force(spark):
     rc, kc = r - (r - 1) ** 2 / (n - 1), k - (k - 1) ** 2 / (n - 1)
     assert got[("a", "b")] == pytest.approx(math.sqrt(phi2 / min(rc - 1, kc - 1)))
     assert got[("a", "c")] is None
+
+
+def test_rank_correlations_match_pairwise_brute_force(spark):
+    from uptake.operators.ranks import rank_correlations
+
+    rng = random.Random(11)
+    rows = []
+    for _ in range(150):
+        a = rng.choice([None, 1, 2, 3, 3, 3, rng.randint(0, 40)])
+        b = rng.choice([5.0, 5.0, rng.random() * 10, None])
+        d = a * 2 + rng.randint(0, 3) if a is not None else None
+        rows.append((a, b, 7, d))
+    df = spark.createDataFrame(rows, "a long, b double, c long, d long")
+    got = {(r["col_a"], r["col_b"]): r for r in rank_correlations(df, ["a", "b", "c", "d"]).collect()}
+    pdf = pd.DataFrame(rows, columns=list("abcd"))
+    cols = list("abcd")
+    for i, p in enumerate(cols):
+        for q in cols[i + 1:]:
+            part = pdf[[p, q]].dropna().astype(float)
+            x, y = part[p].to_numpy(), part[q].to_numpy()
+            n = len(x)
+            s = sum(np.sign(x[i] - x[j]) * np.sign(y[i] - y[j]) for i in range(n) for j in range(i + 1, n))
+            n0 = n * (n - 1) / 2
+            n1 = sum(c * (c - 1) / 2 for c in np.unique(x, return_counts=True)[1])
+            n2 = sum(c * (c - 1) / 2 for c in np.unique(y, return_counts=True)[1])
+            g = got[(p, q)]
+            assert g["rows"] == n
+            if n0 - n1 > 0 and n0 - n2 > 0:
+                assert g["kendall"] == pytest.approx(s / math.sqrt((n0 - n1) * (n0 - n2)), abs=1e-12)
+                rx, ry = part[p].rank().to_numpy(), part[q].rank().to_numpy()
+                assert g["spearman"] == pytest.approx(np.corrcoef(rx, ry)[0, 1], abs=1e-12)
+            else:
+                assert g["kendall"] is None and g["spearman"] is None

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from uptake import presets as P
 from uptake.operators import profiling as R
 from uptake.operators.aggregates import integer_columns, stack_columns, string_columns
+from uptake.operators.ranks import rank_correlations
 from uptake.plans.model import feature_roles
 from uptake.plans.prepare import positional_join, prepare_features
 from uptake.sources.tables import campaign, mortgage
@@ -131,3 +132,9 @@ def cramers_v(spark: SparkSession, root: str) -> DataFrame:
     """Bias-corrected Cramer's V between the categorical prepared columns and the label."""
     prepared = prepare_features(spark, root).withColumn(P.LABEL, F.col(P.LABEL).cast("string"))
     return R.cramers_v(prepared, ASSOCIATION_COLUMNS)
+
+
+def rank_correlation(spark: SparkSession, root: str) -> DataFrame:
+    """Spearman and Kendall tau-b of every unordered pair of numeric prepared features, in spec order."""
+    numeric, _ = feature_roles(spark, root)
+    return rank_correlations(prepare_features(spark, root), numeric)
