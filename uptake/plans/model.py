@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 
 from uptake import presets as P
 from uptake.operators import aggregates as A
+from uptake.operators import bagging as B
 from uptake.operators import metrics as M
 from uptake.operators.features import (
     FEATURES,
@@ -374,6 +375,23 @@ def fit_decision_tree(spark: SparkSession, root: str) -> DataFrame:
     return _fit_full(spark, root, "decision_tree")
 
 
+def out_of_bag_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    """Accuracy of each train-and-validation row judged only by the trees whose bag left it out.
+
+    The forest is the configured 100-tree forest grown with explicit,
+    reproducible bootstrap weights (see ``operators/bagging.py``), on the
+    same rows, features and tree settings as ``fit_random_forest``.
+    """
+    training = parts(spark, root, "train", "validation")
+    plan = _plan(spark, root, training, "plan_train_validation")
+    prep = fit_preparation(training, plan)
+    prepared = (prep.transform(training.withColumn("_label", F.col(P.LABEL).cast("double")))
+                .select(P.KEY, FEATURES, "_label").checkpoint(eager=True))
+    models = B.fit_bagged_trees(prepared, FEATURES, "_label", [P.KEY], P.FOREST_TREES, P.SEED, P.TREE_PARAMS,
+                                P.FOREST_FEATURE_SHARE)
+    return B.out_of_bag_accuracy(prepared, models, FEATURES, "_label", [P.KEY], P.SEED)
+
+
 def fit_random_forest(spark: SparkSession, root: str) -> DataFrame:
     """The configured 100-tree forest fitted on train and validation parts; test-part probability and class."""
     return _fit_full(spark, root, "random_forest")
