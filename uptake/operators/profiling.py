@@ -207,7 +207,7 @@ def value_profile(df: DataFrame, common: int = 10, extremes: int = 5) -> DataFra
     counts = (stacked.where(F.col("value").isNotNull())
               .groupBy("column", "value", "number").agg(F.count(F.lit(1)).alias("lines"))
               .persist())
-    total = df.agg(F.count(F.lit(1)).alias("_n"))
+    total = df.count()
     by_value = F.coalesce(F.col("number"), F.lit(0))
     commonest = top_k_per_group(counts, "column", [F.desc("lines"), by_value.asc(), F.col("value").asc()], common)
     integers = counts.where(F.col("number").isNotNull())
@@ -219,9 +219,9 @@ def value_profile(df: DataFrame, common: int = 10, extremes: int = 5) -> DataFra
         largest.select("column", F.lit("largest").alias("kind"), "rank", "value", "lines"),
     ]
     out = parts[0].unionByName(parts[1]).unionByName(parts[2])
-    return out.join(F.broadcast(total), how="inner").select(
+    return out.select(
         "column", "kind", "rank", "value", F.col("lines").cast("long").alias("lines"),
-        (F.col("lines") / F.col("_n")).cast("double").alias("share"))
+        (F.col("lines") / F.lit(total)).cast("double").alias("share"))
 
 
 def equal_width_bin(x: Column, lo: float, hi: float, bins: int) -> Column:

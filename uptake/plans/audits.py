@@ -29,6 +29,59 @@ from uptake.sources.rules import load_education_levels
 from uptake.sources.tables import campaign, mortgage
 
 
+# DuckDB SQL over the raw tables (registered as views under their names) that
+# states exactly what the audit queries below return; the tests compare them.
+DISTINCT_CONTACTS = "(SELECT DISTINCT * FROM campaign_contacts)"
+
+TOWN_VALUE_COUNTS_SQL = """
+SELECT town, count(*) AS lines FROM mortgage_holders WHERE town IS NOT NULL GROUP BY town
+"""
+
+TOP_TOWNS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, town) AS INTEGER) AS rank, town, count(*) AS lines
+FROM mortgage_holders WHERE town IS NOT NULL GROUP BY town ORDER BY rank LIMIT 5
+"""
+
+NAME_COMBINATION_COUNTS_SQL = f"""
+SELECT first_name, last_name, count(*) AS lines FROM {DISTINCT_CONTACTS}
+WHERE first_name IS NOT NULL AND last_name IS NOT NULL GROUP BY first_name, last_name
+"""
+
+PARTICIPANT_MULTIPLICITY_SQL = f"""
+SELECT occurrences, count(*) AS participants
+FROM (SELECT participant_id, count(*) AS occurrences FROM {DISTINCT_CONTACTS} GROUP BY participant_id)
+GROUP BY occurrences
+"""
+
+TOP_DUPLICATE_PARTICIPANTS_SQL = f"""
+SELECT participant_id, count(*) AS lines FROM {DISTINCT_CONTACTS}
+GROUP BY participant_id HAVING count(*) > 1 ORDER BY lines DESC, participant_id LIMIT 5
+"""
+
+PAYE_TOP_EMPLOYERS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, paye) AS INTEGER) AS rank, paye, count(*) AS lines,
+       count(*) / (SELECT count(*) FROM mortgage_holders) AS share
+FROM mortgage_holders WHERE paye IS NOT NULL GROUP BY paye ORDER BY rank LIMIT 3
+"""
+
+JOB_TITLE_TOP_VALUES_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, job_title) AS INTEGER) AS rank, job_title, count(*) AS lines
+FROM {DISTINCT_CONTACTS} WHERE job_title IS NOT NULL GROUP BY job_title ORDER BY rank LIMIT 10
+"""
+
+EMAIL_DOMAIN_COUNTS_SQL = f"""
+SELECT string_split(company_email, '@')[2] AS domain, count(*) AS lines FROM {DISTINCT_CONTACTS}
+WHERE strpos(company_email, '@') > 0 GROUP BY domain
+"""
+
+CLASS_BALANCE_SQL = f"""
+SELECT created_account, count(*) AS lines,
+       CASE WHEN created_account IS NOT NULL
+            THEN count(*) / (SELECT count(*) FROM {DISTINCT_CONTACTS} WHERE created_account IS NOT NULL) END AS share
+FROM {DISTINCT_CONTACTS} GROUP BY created_account
+"""
+
+
 def town_value_counts(spark: SparkSession, root: str) -> DataFrame:
     """Lines per town of the mortgage export, exactly as stored; null towns left out."""
     return A.value_counts(mortgage(spark, root), "town")
@@ -49,9 +102,9 @@ def approx_top_towns(spark: SparkSession, root: str, min_share: float = 0.015, k
     """
     homes = mortgage(spark, root).select("town")
     counts = homes.groupBy("town").agg(F.count(F.lit(1)).alias("lines"))
-    total = homes.agg(F.count(F.lit(1)).alias("n"))
-    return (counts.where(F.col("town").isNotNull()).crossJoin(F.broadcast(total))
-            .where(F.col("lines") >= F.col("n") * F.lit(min_share))
+    total = homes.count()
+    return (counts.where(F.col("town").isNotNull())
+            .where(F.col("lines") >= F.lit(total * min_share))
             .orderBy(F.desc("lines"), F.asc("town")).limit(k)
             .select("town", F.col("lines").cast("double").alias("lines")))
 
@@ -142,9 +195,8 @@ def paye_top_employers(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
     """The ``k`` employer references on the most mortgage lines, with their share of all lines."""
     homes = mortgage(spark, root)
     top = A.top_values(homes, "paye", k)
-    total = homes.agg(F.count(F.lit(1)).alias("_n"))
-    return top.crossJoin(F.broadcast(total)).select(
-        "rank", "paye", "lines", (F.col("lines") / F.col("_n")).alias("share"))
+    total = homes.count()
+    return top.select("rank", "paye", "lines", (F.col("lines") / F.lit(total)).cast("double").alias("share"))
 
 
 def job_title_top_values(spark: SparkSession, root: str, k: int = 10) -> DataFrame:

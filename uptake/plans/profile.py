@@ -19,7 +19,7 @@ from uptake.operators.aggregates import integer_columns, stack_columns, string_c
 from uptake.operators.ranks import rank_correlations
 from uptake.plans.model import feature_roles
 from uptake.plans.prepare import positional_join, prepare_features
-from uptake.sources.tables import campaign, mortgage
+from uptake.sources.tables import SCHEMAS, campaign, mortgage
 
 ALERT_CARDINALITY = 50
 ALERT_MISSING_SHARE = 0.2
@@ -33,6 +33,19 @@ ASSOCIATION_COLUMNS = (
 )
 
 
+
+def _overview_sql(table: str) -> str:
+    cols = [f.name for f in SCHEMAS[table].fields]
+    nulls = " + ".join(f'CAST("{c}" IS NULL AS BIGINT)' for c in cols)
+    return (f"SELECT '{table}' AS \"table\", count(*) AS rows, CAST({len(cols)} AS INTEGER) AS columns, "
+            f"sum({nulls}) AS missing_cells, sum({nulls}) / (count(*) * {len(cols)}) AS missing_share, "
+            f"count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {table})) AS duplicate_rows FROM {table}")
+
+
+# DuckDB SQL that states exactly what profile_overview returns.
+PROFILE_OVERVIEW_SQL = _overview_sql("campaign_contacts") + "\nUNION ALL\n" + _overview_sql("mortgage_holders")
+
+
 def _exports(spark: SparkSession, root: str) -> list[tuple[str, DataFrame]]:
     return [("campaign_contacts", campaign(spark, root)), ("mortgage_holders", mortgage(spark, root))]
 

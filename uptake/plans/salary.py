@@ -35,6 +35,13 @@ MORTGAGE_NUMERIC = (
 )
 
 
+# DuckDB SQL that states exactly what salary_format_counts returns.
+SALARY_FORMAT_COUNTS_SQL = """
+SELECT regexp_replace(salary_band, '[0-9]+', '', 'g') AS band_text, count(*) AS lines
+FROM mortgage_holders WHERE salary_band IS NOT NULL GROUP BY band_text
+"""
+
+
 def salaries(spark: SparkSession, root: str) -> DataFrame:
     homes = mortgage(spark, root)
     return homes.select(P.KEY, "salary_band", annualize_amount("salary_band").alias("annual_salary"))
