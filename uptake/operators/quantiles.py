@@ -21,6 +21,7 @@ from __future__ import annotations
 import math
 from collections.abc import Hashable, Iterable, Mapping, Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -209,7 +210,17 @@ def quantiles(
     Returns ``{group: {p: value}}``; a group with no values gives None for every p.
     Without ``by`` the single group key is 0. Groups are those with at least one row.
     """
-    data = df.select((F.col(by) if by else F.lit(0)).alias("_g"), F.col(value).cast("double").alias("_qv"))
+    # The search makes several passes; they share one persisted two-column
+    # projection instead of re-reading and re-deriving the source each time.
+    data = (df.select((F.col(by) if by else F.lit(0)).alias("_g"), F.col(value).cast("double").alias("_qv"))
+            .persist(StorageLevel.MEMORY_AND_DISK))
+    try:
+        return _quantiles_of(data, probs, accuracy)
+    finally:
+        data.unpersist()
+
+
+def _quantiles_of(data: DataFrame, probs: Sequence[float], accuracy: int) -> dict[Hashable, dict[float, float | None]]:
     counts = {r["_g"]: r["n"] for r in data.groupBy("_g").agg(F.count("_qv").alias("n")).collect()}
     wanted = {}
     for g, n in counts.items():

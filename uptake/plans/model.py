@@ -203,13 +203,13 @@ def feature_matrix(spark: SparkSession, root: str) -> DataFrame:
 
 def tree_estimator() -> DecisionTreeClassifier:
     return DecisionTreeClassifier(featuresCol=FEATURES, labelCol="_label", seed=P.SEED, leafCol="_leaf",
-                                  **P.TREE_PARAMS)
+                                  **P.TREE_PARAMS, **P.TREE_TRAINING)
 
 
 def forest_estimator() -> RandomForestClassifier:
     return RandomForestClassifier(featuresCol=FEATURES, labelCol="_label", seed=P.SEED,
                                   numTrees=P.FOREST_TREES, featureSubsetStrategy=P.FOREST_FEATURE_SHARE,
-                                  bootstrap=True, subsamplingRate=1.0, **P.TREE_PARAMS)
+                                  bootstrap=True, subsamplingRate=1.0, **P.TREE_PARAMS, **P.TREE_TRAINING)
 
 
 def fit_model(training: DataFrame, plan, estimator) -> PipelineModel:
@@ -388,7 +388,7 @@ def out_of_bag_accuracy(spark: SparkSession, root: str) -> DataFrame:
     prepared = (prep.transform(training.withColumn("_label", F.col(P.LABEL).cast("double")))
                 .select(P.KEY, FEATURES, "_label").checkpoint(eager=True))
     models = B.fit_bagged_trees(prepared, FEATURES, "_label", [P.KEY], P.FOREST_TREES, P.SEED, P.TREE_PARAMS,
-                                P.FOREST_FEATURE_SHARE)
+                                P.FOREST_FEATURE_SHARE, training=P.TREE_TRAINING)
     return B.out_of_bag_accuracy(prepared, models, FEATURES, "_label", [P.KEY], P.SEED)
 
 

@@ -63,6 +63,10 @@ SEED = 42
 
 # Decision tree and forest settings.
 TREE_PARAMS = dict(impurity="entropy", maxDepth=15, minInstancesPerNode=3, maxBins=128)
+# How MLlib grows deep trees: a larger per-pass node budget means fewer passes
+# over the data per level, and cached node ids spare re-routing every row from
+# the root on each pass (their lineage is cut at the checkpoint interval).
+TREE_TRAINING = dict(maxMemoryInMB=1024, cacheNodeIds=True, checkpointInterval=10)
 FOREST_TREES = 100
 FOREST_FEATURE_SHARE = "0.5"
 
