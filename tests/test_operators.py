@@ -233,3 +233,29 @@ def test_rank_correlations_match_pairwise_brute_force(spark):
                 assert g["spearman"] == pytest.approx(np.corrcoef(rx, ry)[0, 1], abs=1e-12)
             else:
                 assert g["kendall"] is None and g["spearman"] is None
+
+
+def test_out_of_bag_accuracy_matches_per_tree_scoring(spark):
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.functions import vector_to_array
+
+    from uptake.operators import bagging as B
+
+    rng = random.Random(7)
+    rows = []
+    for i in range(400):
+        x1, x2 = rng.random(), rng.random()
+        rows.append((i, x1, x2, float(x1 + 0.3 * rng.random() > 0.6)))
+    raw = spark.createDataFrame(rows, "id long, x1 double, x2 double, y double")
+    prepared = VectorAssembler(inputCols=["x1", "x2"], outputCol="f").transform(raw).select("id", "f", "y")
+    models = B.fit_bagged_trees(prepared, "f", "y", ["id"], 5, 11, {"maxDepth": 3}, "all", parallelism=4)
+    got = B.out_of_bag_accuracy(prepared, models, "f", "y", ["id"], 11).first()
+
+    frames = []
+    for t, model in enumerate(models):
+        left_out = prepared.where(B.poisson_multiplicity(B.uniform_hash(11, t, ["id"])) == 0)
+        scored = model.transform(left_out).select("id", "y", vector_to_array("probability")[1].alias("p"))
+        frames.append(scored.toPandas())
+    per_row = pd.concat(frames).groupby("id").agg(y=("y", "first"), p=("p", "mean"))
+    assert got.oob_rows == len(per_row)
+    assert got.oob_accuracy == pytest.approx(((per_row.p > 0.5).astype(float) == per_row.y).mean())
