@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from uptake.llm import licenses, secrets, simhash, toxicity
+from uptake.llm import licenses, secrets, simhash, spotsigs, toxicity
 
 
 def _documents(spark: SparkSession, root: str, *columns: str) -> DataFrame:
@@ -31,6 +31,17 @@ def license_labels(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def fingerprint_likeness(spark: SparkSession, root: str) -> DataFrame:
+    """Fingerprints of every document and of its edited text, and how alike they and the next document's are."""
+    found = spotsigs.fingerprint_edits(_documents(spark, root))
+    return found.select(
+        "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), spotsigs.fingerprint(F.col("signatures")).alias("fingerprint"),
+        spotsigs.fingerprint(F.col("edited_signatures")).alias("edited_fingerprint"),
+        spotsigs.likeness(F.col("signatures"), F.col("edited_signatures")).alias("near_edited"),
+        F.coalesce(spotsigs.likeness(F.col("signatures"), F.col("next_signatures")), F.lit(0.0)).alias("near_next"),
+    )
+
+
 def secret_spans(spark: SparkSession, root: str) -> DataFrame:
     """Credentials and random strings in every document, with a checksum of the credentials' places."""
     docs = _documents(spark, root)
