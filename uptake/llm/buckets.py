@@ -15,32 +15,34 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from uptake.llm.components import written
+
 #: Rows of a block; two blocks meet in one group, so a group has at most about twice as many.
 BLOCK_ROWS = 1000
 
 
 def meetings(rows: DataFrame, keys: list[str], row_id: str, block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """Rows of buckets with two rows or more, dealt out and sorted by ``_group``.
+    """Rows dealt out by bucket and sorted by ``_group``.
 
-    Adds ``_group`` (one pair of blocks of one bucket), ``_side`` (the row's
-    block) and ``_cross`` (whether only rows of different sides are to be
-    compared, as the others meet elsewhere).
+    Adds ``_group`` (one bucket, or one pair of blocks of a large one), ``_side``
+    (the row's block) and ``_cross`` (whether only rows of different sides are to
+    be compared, as the others meet elsewhere). Only the keys of large buckets are
+    gathered first; rows themselves move once.
     """
     parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_n")).where("_n > 1")
-    blocks = F.ceil(F.col("_n") / F.lit(block_rows))
+    large = written(rows.groupBy(*keys).agg(F.count("*").alias("_n")).where(F.col("_n") > block_rows), "large-buckets")
     placed = (
-        rows.join(sizes, keys)
-        .withColumn("_blocks", blocks)
+        rows.join(large, keys, "left")
+        .withColumn("_blocks", F.coalesce(F.ceil(F.col("_n") / F.lit(block_rows)), F.lit(1)))
         .withColumn("_side", F.pmod(F.xxhash64(F.col(row_id), F.lit(7)), F.col("_blocks")))
         .withColumn("_other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_blocks") - 1)))
         .withColumn("_cross", F.col("_side") != F.col("_other"))
     )
-    # With three blocks or more, a row meets its own block once and each other block once.
+    # A row meets its own block once and each other block once.
     low, high = F.least("_side", "_other"), F.greatest("_side", "_other")
     return (
         placed.withColumn("_group", F.xxhash64(*keys, low, high))
-        .drop("_n", "_blocks", "_other", *keys)
+        .drop("_n", "_blocks", "_other")
         .repartition(parts, "_group")
         .sortWithinPartitions("_group")
     )

@@ -5,7 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from uptake.llm import licenses, secrets, simhash, spotsigs, toxicity
+from uptake.llm import embeddings, licenses, secrets, simhash, spotsigs, toxicity, urls
+
+
+#: Address rules of the page filter.
+PAGE_RULES = {
+    "com/": "allow",
+    "example.com/en/": "block",
+    "www.example.com/en/": "allow",
+    "net/es/": "block",
+    "net/fr/": "block",
+}
 
 
 def _documents(spark: SparkSession, root: str, *columns: str) -> DataFrame:
@@ -23,6 +33,18 @@ def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+def near_vector_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Links and group of every embedding at a cosine of 0.9 or more, and whether it stands for its group."""
+    vectors = spark.read.parquet(f"{root}/embeddings.parquet")
+    return embeddings.near_vectors(vectors, threshold=0.9).withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Which pages the address rules, or their aliases' rules, allow or block."""
+    pages = spark.read.parquet(f"{root}/pages.parquet").select("page_id", "url", "html")
+    return urls.judge_urls(pages, PAGE_RULES).select("page.page_id", "host", "path", "rule", "verdict")
+
+
 def license_labels(spark: SparkSession, root: str) -> DataFrame:
     """License phrases and notices of every document: how many, where, and which licenses they name."""
     return licenses.scan_licenses(_documents(spark, root)).select(
