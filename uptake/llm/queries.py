@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from uptake.llm import embeddings, licenses, secrets, simhash, spotsigs, toxicity, urls
+from uptake.llm import embeddings, licenses, packing, secrets, simhash, spotsigs, toxicity, urls
 
 
 #: Address rules of the page filter.
@@ -33,6 +33,11 @@ def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Where each piece of every tokenised document lies in training sequences of 4096 tokens."""
+    return packing.pack_documents(_documents(spark, root))
+
+
 def near_vector_groups(spark: SparkSession, root: str) -> DataFrame:
     """Links and group of every embedding at a cosine of 0.9 or more, and whether it stands for its group."""
     vectors = spark.read.parquet(f"{root}/embeddings.parquet")
