@@ -5,9 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from uptake.llm import embeddings, licenses, packing, secrets, simhash, spotsigs, toxicity, urls
+from uptake.llm import embeddings, licenses, packing, personal, secrets, sentencepieces, simhash, spotsigs, toxicity, urls
 
 
+#: Score from which a document counts as toxic.
+TOXIC_SCORE = 0.3
+#: Words of a shingle and bits that may differ between near-duplicate fingerprints.
+SHINGLE_WORDS, MAX_BITS = 4, 4
 #: Address rules of the page filter.
 PAGE_RULES = {
     "com/": "allow",
@@ -29,10 +33,23 @@ def _span_list(spans: Column) -> Column:
 
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprint and group of every document; fingerprints of 4-word shingles link at 4 bits or fewer."""
-    found = simhash.near_duplicates(_documents(spark, root), shingle_words=4, max_bits=4)
+    found = simhash.near_duplicates(_documents(spark, root), shingle_words=SHINGLE_WORDS, max_bits=MAX_BITS)
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+def personal_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data in every document by kind, with a checksum of what the patterns find."""
+    docs = _documents(spark, root)
+    found = personal.find_personal(docs, personal.train_on(docs))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("_known", lambda x: x["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    kinds = F.array(*map(F.lit, personal.KINDS))
+    both = F.array_sort(F.transform(F.concat("_known", "_added"), lambda x: F.struct(F.array_position(kinds, x["kind"]).alias("rank"), x["start"].alias("start"), x["end"].alias("end"), x["kind"].alias("kind"))))
+    return found.select("doc_id", *map(count, personal.KINDS), F.sha2(_span_list(F.col("_known")), 256).alias("base_sha256"), _span_list(both).alias("spans"))
+
+
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Where each piece of every tokenised document lies in training sequences of 4096 tokens."""
     return packing.pack_documents(_documents(spark, root))
@@ -44,6 +61,11 @@ def near_vector_groups(spark: SparkSession, root: str) -> DataFrame:
     return embeddings.near_vectors(vectors, threshold=0.9).withColumn("kept", F.col("vec_id") == F.col("component_id"))
 
 
+def piece_ids(spark: SparkSession, root: str) -> DataFrame:
+    """SentencePiece ids of every document, checked by decoding them and against the original library."""
+    return sentencepieces.encode_texts(_documents(spark, root))
+
+
 def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Which pages the address rules, or their aliases' rules, allow or block."""
     pages = spark.read.parquet(f"{root}/pages.parquet").select("page_id", "url", "html")
@@ -84,15 +106,20 @@ def secret_spans(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
-    """Toxicity of every document; a quarter of the ids, by checksum, is held out from training."""
-    docs, labels = _documents(spark, root), spark.read.parquet(f"{root}/labels.parquet")
+def held_out(doc_id: str = "doc_id") -> Column:
+    """A quarter of the documents, by a checksum of their ids, whose labels no model learns from."""
+    return F.pmod(F.crc32(F.col(doc_id).cast("string").cast("binary")), F.lit(4)) == 2
+
 
-    def held_out() -> Column:
-        return F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(4)) == 2
+def toxicity_model(spark: SparkSession, root: str, docs: DataFrame) -> toxicity.ToxicityModel:
+    """The toxicity model of a folder's labels, for documents that aren't held out."""
+    return toxicity.fit_toxicity(docs, spark.read.parquet(f"{root}/labels.parquet").where(~held_out()))
 
-    model = toxicity.fit_toxicity(docs, labels.where(~held_out()))
-    return (
-        docs.select("doc_id", held_out().alias("held_out"), toxicity.toxicity_score(F.col("text"), model).alias("score"))
-        .withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of every document; a quarter of the documents is held out from training."""
+    docs = _documents(spark, root)
+    score = toxicity.toxicity_score(F.col("text"), toxicity_model(spark, root, docs))
+    return docs.select("doc_id", held_out().alias("held_out"), score.alias("score")).withColumn(
+        "predicted", (F.col("score") >= TOXIC_SCORE).cast("int")
     )

@@ -117,7 +117,12 @@ def near_duplicates(
 def keep_first_copies(
     docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", shingle_words: int = 5, max_bits: int = 3
 ) -> DataFrame:
-    """The rows of ``docs``, all columns, without those that a smaller id of their group stands for."""
-    groups = near_duplicates(docs, id_column, text_column, shingle_words, max_bits)
+    """One row of each group, all columns: the one with the smallest id, and one only if ids repeat."""
+    groups = written(near_duplicates(docs, id_column, text_column, shingle_words, max_bits), "near-duplicates")
     copies = groups.where(F.col("component_id") != F.col(id_column)).select(id_column)
-    return docs.join(copies, id_column, "left_anti").select(*docs.columns)
+    repeated = written(groups.groupBy(id_column).count().where("count > 1").select(id_column), "repeated-ids")
+    kept = docs.join(copies, id_column, "left_anti").select(*docs.columns)
+    if repeated.isEmpty():
+        return kept
+    firsts = kept.join(repeated, id_column, "left_semi").dropDuplicates([id_column])
+    return kept.join(repeated, id_column, "left_anti").select(*docs.columns).unionByName(firsts.select(*docs.columns))
