@@ -24,6 +24,16 @@ def written(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(schema).parquet(path)
 
 
+def bounded_sample(rows: DataFrame, key: str, most: int) -> DataFrame:
+    """At most ``most`` rows, those whose ``key`` has the lowest hashes.
+
+    The hashes alone are ranked first, so that no task gathers more rows than it returns.
+    """
+    order = F.xxhash64(F.col(key), F.lit(3))
+    last = rows.select(order.alias("o")).orderBy("o").limit(most).agg(F.max("o")).first()[0]
+    return rows.where(order <= F.lit(last)).limit(most)
+
+
 def _to_smallest_all(edges: DataFrame) -> DataFrame:
     both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
     smallest = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))

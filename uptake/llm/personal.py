@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from uptake.llm.components import bounded_sample
 from uptake.llm.tagger import CharacterTagger, character_codes
 
 KINDS = ("email", "ip", "card", "phone")
@@ -191,8 +192,8 @@ def all_spans(texts: list[str], tagger: CharacterTagger | None) -> list[tuple[li
 def train_on(docs: DataFrame, text_column: str = "text", max_docs: int = MAX_TRAINING_DOCS) -> CharacterTagger | None:
     """Train on at most ``max_docs`` documents with digits or at signs, chosen by a hash of their text, labelled by the patterns."""
     text = F.col(text_column)
-    some = docs.where(text.rlike(r"[0-9][0-9 .()-]{6}|@")).select(text.alias("text")).orderBy(F.xxhash64("text")).limit(max_docs)
-    texts = [t for t in some.toPandas()["text"]]
+    some = bounded_sample(docs.where(text.rlike(r"[0-9][0-9 .()-]{6}|@")).select(text.alias("text")), "text", max_docs)
+    texts = sorted(some.toPandas()["text"])
     return fit_tagger(texts, [pattern_spans(t) for t in texts])
 
 

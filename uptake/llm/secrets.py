@@ -14,6 +14,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from uptake.llm.components import bounded_sample, written
+
 #: Credential patterns by kind: the pattern, the group that holds the value, and its least length.
 PATTERNS = {
     "assign": (r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
@@ -108,7 +110,7 @@ def labelled_samples(docs: DataFrame, text_column: str = "text", max_docs: int =
     them; checksums of their texts, written as hexadecimal digits and in base 64, are random.
     """
     text = F.coalesce(F.col(text_column), F.lit(""))
-    some = docs.select(text.alias("text")).orderBy(F.xxhash64("text")).limit(max_docs)
+    some = written(bounded_sample(docs.select(text.alias("text")), "text", max_docs), "sample").repartition(8)
     strings = F.filter(F.regexp_extract_all("text", F.lit(r"[A-Za-z0-9+/_=-]{4,}"), F.lit(0)), lambda x: ~x.rlike(r"[0-9]{4}|AKIA|^[0-9a-f]{16,}$"))
     checksum = F.sha2("text", 256)
     letters = F.translate(F.base64(F.unhex(checksum)), "=", "")
