@@ -15,6 +15,7 @@ import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from unicodedata import is_normalized
 
 import numpy as np
 import pandas as pd
@@ -33,20 +34,56 @@ VOCABULARY = "word_bpe_49k.json"
 _SEPARATORS = re.compile("[\x1c-\x1f]")
 
 
-@lru_cache(maxsize=4)
-def _tokenizer(path: str) -> tuple[object, ChunkIds]:
-    from tokenizers import Tokenizer
+class WordEncoder:
+    """Encode chunks between white space with a word tokenizer of the tokenizers library.
+
+    A plain word, with punctuation after it or not, goes straight to the merges: such
+    a tokenizer parts letters from punctuation and lower-cases them, nothing more. Anything else takes the whole way.
+    """
 
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks already use all cores
-    model = Tokenizer.from_file(path)
-    return model, ChunkIds(lambda chunks: (e.ids for e in model.encode_batch_fast(chunks, add_special_tokens=False)))
+    def __init__(self, path: str) -> None:
+        from tokenizers import Tokenizer, pre_tokenizers
+
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks already use all cores
+        self.whole = Tokenizer.from_file(path)
+        self.merges = self.whole.model
+        self.by_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.letters: dict[int, str] = {}
+        self.endings: dict[str, list[int]] = {}
+
+    def ids(self, chunk: str) -> list[int]:
+        """The ids of one chunk."""
+        word = chunk.rstrip(".,;:!?")
+        lower = word.lower()
+        if not word.isalpha() or not (lower.isascii() or self.plain(word, lower)):
+            return self.whole.encode(chunk, add_special_tokens=False).ids
+        ids = [t.id for t in self.merges.tokenize(lower if lower.isascii() else lower.translate(self.letters))]
+        if len(word) < len(chunk):
+            ending = chunk[len(word) :]
+            if ending not in self.endings:
+                self.endings[ending] = self.whole.encode(ending, add_special_tokens=False).ids
+            ids += self.endings[ending]
+        return ids
+
+    def plain(self, word: str, lower: str) -> bool:
+        """Whether each letter beyond ASCII stands for itself; learns how the merges write it."""
+        for c in {*map(ord, lower)} - self.letters.keys():
+            self.letters[c] = self.by_bytes.pre_tokenize_str(chr(c))[0][0]
+        # The lower case of a capital sigma depends on its place.
+        return lower.isalpha() and "\u03a3" not in word and is_normalized("NFC", word)
+
+
+@lru_cache(maxsize=4)
+def _tokenizer(path: str) -> tuple[WordEncoder, ChunkIds]:
+    encoder = WordEncoder(path)
+    return encoder, ChunkIds(encoder.ids)
 
 
 def token_ids(text: str | None, path: str) -> bytes:
     """Ids of a text as unsigned 32-bit numbers, for a tokenizer that never joins text across white space."""
     model, known = _tokenizer(path)
     if text and _SEPARATORS.search(text):
-        return np.array(model.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        return np.array(model.whole.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
     return known.of((text or "").split())
 
 

@@ -28,6 +28,8 @@ from uptake.llm.chunks import ChunkIds
 MARK = "▁"
 VOCABULARY = "piece_bpe_32k.model"
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = range(1, 7)
+#: Texts whose new chunks are encoded together.
+BATCH_TEXTS = 500
 _CHUNKS = re.compile(" +[^ ]*")
 
 
@@ -132,7 +134,7 @@ class PieceCodec:
         self.reference = SentencePieceProcessor(model_proto=data)
         self.chunked = self.model.chunked
         self.unlike: set[str] = set()
-        self.known = ChunkIds(self._encode)
+        self.known = ChunkIds(lambda chunk: self._encode([chunk])[0])
         surface = {BYTE: lambda p: bytes([int(p[3:5], 16)]), CONTROL: lambda p: b"", UNKNOWN: lambda p: " ⁇ ".encode()}
         self.surfaces = np.array([surface.get(kind, lambda p: p.replace(MARK, " ").encode())(p) for p, _, kind in self.model.pieces], object)
 
@@ -145,17 +147,19 @@ class PieceCodec:
                 self.unlike.add(chunk)
         return ids
 
-    def encode(self, text: str | None) -> tuple[np.ndarray, bool]:
-        """Ids of a text and whether the SentencePiece library gives the same for all its chunks."""
-        if not text:
-            return np.zeros(0, np.uint32), True
+    def encode(self, texts: list[str | None]) -> list[tuple[np.ndarray, bool]]:
+        """Ids of each text and whether the SentencePiece library gives the same; new chunks of all texts make one batch."""
         if not self.chunked:
-            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-            return np.array(ids, np.uint32), ids == self.reference.encode(text)
+            ids = [e.ids for e in self.tokenizer.encode_batch([t or "" for t in texts], add_special_tokens=False)]
+            return [(np.array(i if t else [], np.uint32), not t or i == self.reference.encode(t)) for t, i in zip(texts, ids)]
+        parts = [self._chunks(t) if t else [] for t in texts]
+        self.known.learn(set().union(*parts), self._encode)
+        out = [np.frombuffer(self.known.of(p), np.uint32) for p in parts]
+        return [(ids, not self.unlike or self.unlike.isdisjoint(p)) for ids, p in zip(out, parts)]
+
+    def _chunks(self, text: str) -> list[str]:
         text = text.replace(MARK, " ")
-        chunks = _CHUNKS.findall(" " + text if self.model.dummy_prefix or text[0] == " " else text)
-        ids = np.frombuffer(self.known.of(chunks), np.uint32)
-        return ids, not self.unlike or self.unlike.isdisjoint(chunks)
+        return _CHUNKS.findall(" " + text if self.model.dummy_prefix or text[0] == " " else text)
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of some ids, without the dummy prefix."""
@@ -182,12 +186,13 @@ def encode_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     def encoded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         own = codec(path)
         for batch in batches:
-            rows = []
-            for doc, text in zip(batch["doc"], batch["text"]):
-                ids, same = own.encode(text)
-                restored = own.decode(ids) == (text or "").replace(MARK, " ")
-                rows.append((doc, ids.astype(np.int32), len(ids), zlib.crc32(ids.tobytes()), same, restored))
-            yield pd.DataFrame(rows, columns=["doc", "ids", "n_tokens", "ids_crc32", "same_ids", "restored"])
+            for low in range(0, len(batch), BATCH_TEXTS):
+                part = batch.iloc[low : low + BATCH_TEXTS]
+                rows = []
+                for doc, text, (ids, same) in zip(part["doc"], part["text"], own.encode(part["text"].tolist())):
+                    restored = own.decode(ids) == (text or "").replace(MARK, " ")
+                    rows.append((doc, ids.view(np.int32), len(ids), zlib.crc32(ids), same, restored))
+                yield pd.DataFrame(rows, columns=["doc", "ids", "n_tokens", "ids_crc32", "same_ids", "restored"])
 
     kind = docs.schema[id_column].dataType.simpleString()
     rows = docs.select(F.col(id_column).alias("doc"), F.col(text_column).alias("text"))
