@@ -125,7 +125,7 @@ def column_profile(df: DataFrame) -> DataFrame:
             .select(
                 "column", "kind", F.col("missing").cast("long").alias("missing"), share("missing").alias("missing_share"),
                 F.coalesce("distinct", F.lit(0)).cast("long").alias("distinct"),
-                (F.coalesce("distinct", F.lit(0)) / F.col("_n")).cast("double").alias("distinct_share"),
+                F.try_divide(F.coalesce("distinct", F.lit(0)), F.col("_n")).cast("double").alias("distinct_share"),
                 "zeros", share("zeros").alias("zeros_share"),
                 "min", "max", "sum", "mean", "variance", "std",
                 F.when(F.col("kind") == "numeric", F.col("iqr")).alias("iqr"),
@@ -135,7 +135,7 @@ def column_profile(df: DataFrame) -> DataFrame:
 
 
 def share(c: str) -> Column:
-    return (F.col(c) / F.col("_n")).cast("double")
+    return F.try_divide(F.col(c), F.col("_n")).cast("double")
 
 
 def _diff(a, b):

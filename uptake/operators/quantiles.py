@@ -121,6 +121,16 @@ def _collect_pass(data: DataFrame, targets: list[_Target], tiebreak: bool) -> di
     return out
 
 
+def _end_pass(data: DataFrame, targets: list[_Target]) -> dict[int, object]:
+    """Rows at both ends of each bracket, and the next values inside it."""
+    br = _bracket_frame(data.sparkSession, targets, data.schema["_v"].dataType)
+    joined = data.withColumn("_bg", F.col("_g").cast("string")).join(br, "_bg").where(_in_bracket(F.col("_lo"), F.col("_hi")))
+    v, lo, hi = F.col("_v"), F.col("_lo"), F.col("_hi")
+    return {r["_tid"]: r for r in joined.groupBy("_tid").agg(
+        F.count_if(v == lo).alias("at_lo"), F.count_if(v == hi).alias("at_hi"),
+        F.min(F.when(v > lo, v)).alias("next_lo"), F.max(F.when(v < hi, v)).alias("next_hi")).collect()}
+
+
 def order_statistics(
     df: DataFrame,
     value: str,
@@ -170,8 +180,20 @@ def order_statistics(
                 small.append(t)
             else:
                 deeper.append(t)
-        stuck = [t for t in deeper if (t.lo, t.hi, t.below, t.n) == previous[t.tid] and level > 0]
-        if stuck:
+        if tiebreak is None and (closed := [t for t in deeper if t.lo is not None and t.hi is not None]):
+            # Settle ranks that fall on an end, and search only between the ends.
+            ends = _end_pass(data, closed)
+            for t in closed:
+                e = ends[t.tid]
+                if t.rank < t.below + e["at_lo"]:
+                    result[(t.group, t.rank)] = t.lo
+                elif t.rank >= t.below + t.n - e["at_hi"]:
+                    result[(t.group, t.rank)] = t.hi
+                else:
+                    t.below, t.n = t.below + e["at_lo"], t.n - e["at_lo"] - e["at_hi"]
+                    t.lo, t.hi = e["next_lo"], e["next_hi"]
+            deeper = [t for t in deeper if (t.group, t.rank) not in result]
+        elif [t for t in deeper if (t.lo, t.hi, t.below, t.n) == previous[t.tid] and level > 0]:
             raise RuntimeError("order statistic bracket did not shrink")
         if small:
             values = _collect_pass(data, small, tiebreak is not None)

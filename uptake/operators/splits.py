@@ -77,7 +77,9 @@ def first_by_hash(df: DataFrame, strata: Sequence[str], order: Column, targets:
     running = Window.partitionBy(*strata).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     cum = counts.select(*strata, "_b", "_c",
                         F.coalesce(F.sum("_c").over(running), F.lit(0)).alias("_before"))
-    boundary = (cum.join(targets.select(*strata, F.col(target).alias("_t")), strata, "inner")
+    wanted = targets.select(*[F.col(s).alias(f"_s{i}") for i, s in enumerate(strata)], F.col(target).alias("_t"))
+    same = [F.col(s).eqNullSafe(F.col(f"_s{i}")) for i, s in enumerate(strata)]
+    boundary = (cum.join(wanted, same, "inner")
                 .where((F.col("_before") < F.col("_t")) & (F.col("_before") + F.col("_c") >= F.col("_t")))
                 .select(*strata, F.col("_b").alias("_cut"), (F.col("_t") - F.col("_before")).alias("_need")))
     # One row per stratum at most; joined with null-safe keys so a null stratum value matches.

@@ -17,6 +17,10 @@ from uptake.operators.aggregates import NUMERIC_TYPES
 REPORT_SCHEMA = "check string, column string, observed string, passed boolean"
 
 
+#: A number as text: digits with an optional sign, decimal point and exponent.
+NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+
+
 def _is_numeric_type(df: DataFrame, column: str) -> bool:
     return isinstance(df.schema[column].dataType, NUMERIC_TYPES)
 
@@ -34,7 +38,7 @@ def validation_report(df: DataFrame, columns: Sequence[str], numeric: Sequence[s
     aggs = [F.count(F.lit(1)).alias("_rows")]
     text_numeric = [c for c in numeric if c in present and not _is_numeric_type(df, c)]
     for i, c in enumerate(text_numeric):
-        bad = F.col(c).isNotNull() & F.col(c).try_cast("double").isNull()
+        bad = F.col(c).isNotNull() & ~F.trim(F.col(c).cast("string")).rlike(NUMBER)
         aggs.append(F.count_if(bad).alias(f"_bad{i}"))
     row = df.agg(*aggs).first()
     rows: list[tuple] = []

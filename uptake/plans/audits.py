@@ -177,7 +177,8 @@ def marital_flag_audit(spark: SparkSession, root: str) -> DataFrame:
 
 def participant_drilldown(spark: SparkSession, root: str, participant_id: int = 5000000000001) -> DataFrame:
     """All distinct campaign lines carrying one participant id."""
-    return (dedupe_contacts(spark, root).where(F.col("participant_id") == F.lit(participant_id))
+    lines = campaign(spark, root).where(F.col("participant_id") == F.lit(participant_id)).dropDuplicates([P.KEY])
+    return (lines
             .select(P.KEY, "first_name", "last_name", "age", "postcode", P.LABEL))
 
 

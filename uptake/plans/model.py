@@ -69,31 +69,44 @@ def _remember(spark: SparkSession, root: str, step: str, value):
 
 # ---------------------------------------------------------------- validation
 
-def validate_prepared(spark: SparkSession, root: str) -> DataFrame:
-    """One report row per check of the prepared table against feature_spec."""
-    found = _memo(spark, root, "report")
+def row_bounds(spark: SparkSession) -> tuple[int, int]:
+    """Exclusive bounds of the prepared table's rows, from ``spark.uptake.minRows`` and ``spark.uptake.maxRows``."""
+    return (int(spark.conf.get("spark.uptake.minRows", str(P.MIN_ROWS))), int(spark.conf.get("spark.uptake.maxRows", str(P.MAX_ROWS))))
+
+
+def validate_prepared(spark: SparkSession, root: str, min_rows: int | None = None, max_rows: int | None = None) -> DataFrame:
+    """One report row per check of the prepared table against feature_spec.
+
+    Bounds that aren't given come from the session (see ``row_bounds``), so that
+    every job that builds on the checked table uses the same ones.
+    """
+    low, high = row_bounds(spark)
+    low, high = low if min_rows is None else min_rows, high if max_rows is None else max_rows
+    step = f"report {low} {high}"
+    found = _memo(spark, root, step)
     if found is not None:
         return found
     spec = load_feature_spec(spark, root)
     prepared = prepare_features(spark, root)
-    report = validation_report(prepared, spec.names(), spec.numeric, spec.categorical, P.MIN_ROWS, P.MAX_ROWS)
-    return _remember(spark, root, "report", report.cache())
+    report = validation_report(prepared, spec.names(), spec.numeric, spec.categorical, low, high)
+    return _remember(spark, root, step, report.cache())
 
 
 def checked_path(spark: SparkSession, root: str) -> str | None:
     """Write the checked table when every check passes; its path, or None when a check failed."""
-    found = _memo(spark, root, "checked")
+    step = f"checked {row_bounds(spark)}"
+    found = _memo(spark, root, step)
     if found is not None:
         return found or None
     report = validate_prepared(spark, root)
     if not all_passed(report):
-        _remember(spark, root, "checked", "")
+        _remember(spark, root, step, "")
         return None
     spec = load_feature_spec(spark, root)
     prepared = prepare_features(spark, root)
     path = job_folder(spark, root, "checked")
     prepared.select(*declared_columns(prepared, [P.KEY], spec.names())).write.mode("overwrite").parquet(path)
-    return _remember(spark, root, "checked", path)
+    return _remember(spark, root, step, path)
 
 
 def checked_table(spark: SparkSession, root: str) -> DataFrame:

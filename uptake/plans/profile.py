@@ -80,8 +80,8 @@ def profile_alerts(spark: SparkSession, root: str) -> DataFrame:
                      *[F.count_if(F.col(c).isNull()).alias(f"miss{i}") for i, c in enumerate(cols)],
                      *[F.count_if(F.col(c) == 0).alias(f"z{i}") for i, c in enumerate(numeric)])
     shares = row.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column"), (F.col(f"miss{i}") / F.col("_n")).alias("missing"),
-                 ((F.col(f"z{numeric.index(c)}") / F.col("_n")) if c in numeric else F.lit(None)).cast("double").alias("zeros"))
+        F.struct(F.lit(c).alias("column"), F.try_divide(f"miss{i}", "_n").alias("missing"),
+                 (F.try_divide(f"z{numeric.index(c)}", "_n") if c in numeric else F.lit(None)).cast("double").alias("zeros"))
         for i, c in enumerate(cols)
     ])).alias("_e")).select("_e.*")
     corr = (R.pairwise_pearson(joined, numeric).where(F.col("col_a") != F.col("col_b"))

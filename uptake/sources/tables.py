@@ -86,7 +86,7 @@ def read_export_csv(spark: SparkSession, path: str, name: str, missing: tuple[st
     parse as that type becomes null rather than failing the job.
     """
     schema = SCHEMAS[name]
-    raw = (spark.read.option("header", True).option("escape", '"').option("mode", "PERMISSIVE")
+    raw = (spark.read.option("header", True).option("escape", '"').option("mode", "PERMISSIVE").option("multiLine", True)
            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
     if [c.lower() for c in raw.columns] != [f.name.lower() for f in schema.fields]:
         raise ValueError(f"{path}: columns {raw.columns} do not match the declared columns of {name}")
@@ -99,9 +99,9 @@ def read_export_csv(spark: SparkSession, path: str, name: str, missing: tuple[st
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write a table as CSV with a header row, replacing what was there; nulls as empty fields.
+    """Write a table as CSV with a header row, replacing what was there; nulls as empty fields, quotes doubled.
 
     Spaces around values are kept (Spark's writer trims them by default).
     """
-    (df.write.mode("overwrite").option("header", True)
+    (df.write.mode("overwrite").option("header", True).option("escape", '"')
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
