@@ -24,7 +24,7 @@ from uptake.functions import (
 )
 from uptake.operators import aggregates as A
 from uptake.operators.ordinal import row_ordinal
-from uptake.plans.prepare import dedupe_contacts, positional_join
+from uptake.plans.prepare import distinct_contacts, positional_join
 from uptake.sources.rules import load_education_levels
 from uptake.sources.tables import campaign, mortgage
 
@@ -111,12 +111,12 @@ def approx_top_towns(spark: SparkSession, root: str, min_share: float = 0.015, k
 
 def name_combination_counts(spark: SparkSession, root: str) -> DataFrame:
     """Distinct campaign lines per exact (first_name, last_name) pair."""
-    return A.combination_counts(dedupe_contacts(spark, root), ["first_name", "last_name"])
+    return A.combination_counts(distinct_contacts(spark, root), ["first_name", "last_name"])
 
 
 def distinct_counts(spark: SparkSession, root: str) -> DataFrame:
     """Distinct values per campaign column over distinct lines, missing counting as one value."""
-    return A.distinct_counts(dedupe_contacts(spark, root))
+    return A.distinct_counts(distinct_contacts(spark, root))
 
 
 def approx_distinct_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -138,17 +138,17 @@ def table_info(spark: SparkSession, root: str) -> DataFrame:
 
 def describe_text(spark: SparkSession, root: str) -> DataFrame:
     """Rows, distinct values, commonest value and its count per campaign text column."""
-    return A.describe_text(dedupe_contacts(spark, root))
+    return A.describe_text(distinct_contacts(spark, root))
 
 
 def class_balance(spark: SparkSession, root: str) -> DataFrame:
     """Distinct campaign lines per stored label value, and shares among labelled lines."""
-    return A.class_balance(dedupe_contacts(spark, root), P.LABEL)
+    return A.class_balance(distinct_contacts(spark, root), P.LABEL)
 
 
 def label_encoding_audit(spark: SparkSession, root: str) -> DataFrame:
     """Each stored label value beside the model's and the exploration's encoding of it."""
-    lines = dedupe_contacts(spark, root).where(F.col(P.LABEL).isNotNull())
+    lines = distinct_contacts(spark, root).where(F.col(P.LABEL).isNotNull())
     counts = A.value_counts(lines, P.LABEL)
     return counts.select(
         P.LABEL,
@@ -161,13 +161,13 @@ def label_encoding_audit(spark: SparkSession, root: str) -> DataFrame:
 def education_order_map(spark: SparkSession, root: str) -> DataFrame:
     """Each stored education text with its rank (null when unmapped) and its distinct lines."""
     ranks = load_education_levels(spark, root)
-    counts = A.value_counts(dedupe_contacts(spark, root), "education")
+    counts = A.value_counts(distinct_contacts(spark, root), "education")
     return counts.select("education", ordinal_map("education", ranks).alias("education_order"), "lines")
 
 
 def marital_flag_audit(spark: SparkSession, root: str) -> DataFrame:
     """The married flag beside each stored marital status, with distinct line counts."""
-    lines = dedupe_contacts(spark, root).where(F.col("marital_status").isNotNull())
+    lines = distinct_contacts(spark, root).where(F.col("marital_status").isNotNull())
     counts = A.value_counts(lines, "marital_status")
     return counts.select(
         membership_flag("marital_status", P.NOT_MARRIED, 0, 1).cast("int").alias("has_married"),
@@ -184,12 +184,12 @@ def participant_drilldown(spark: SparkSession, root: str, participant_id: int =
 
 def participant_multiplicity(spark: SparkSession, root: str) -> DataFrame:
     """How many participant ids are on one, two, ... distinct campaign lines."""
-    return A.key_multiplicity(dedupe_contacts(spark, root), "participant_id")
+    return A.key_multiplicity(distinct_contacts(spark, root), "participant_id")
 
 
 def top_duplicate_participants(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     """The ``k`` participant ids on the most distinct campaign lines, among those on more than one."""
-    return A.duplicate_keys(dedupe_contacts(spark, root), "participant_id", k)
+    return A.duplicate_keys(distinct_contacts(spark, root), "participant_id", k)
 
 
 def paye_top_employers(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
@@ -202,12 +202,12 @@ def paye_top_employers(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
 
 def job_title_top_values(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """The ``k`` commonest job titles of distinct campaign lines, exactly as stored."""
-    return A.top_values(dedupe_contacts(spark, root), "job_title", k).select("rank", "job_title", "lines")
+    return A.top_values(distinct_contacts(spark, root), "job_title", k).select("rank", "job_title", "lines")
 
 
 def email_domain_counts(spark: SparkSession, root: str) -> DataFrame:
     """Distinct campaign lines per email domain (text between the first and second @)."""
-    lines = dedupe_contacts(spark, root).select(email_domain("company_email").alias("domain"))
+    lines = distinct_contacts(spark, root).select(email_domain("company_email").alias("domain"))
     return A.value_counts(lines, "domain")
 
 

@@ -31,7 +31,7 @@ from uptake.functions import (
     total_months,
 )
 from uptake.operators.quantiles import quantile
-from uptake.plans.prepare import align_lines, cap_above, dedupe_contacts, salary_column
+from uptake.plans.prepare import align_lines, cap_above, distinct_contacts, salary_column
 from uptake.plans.salary import kept_values
 from uptake.sources.rules import load_education_levels, load_rule_sets
 from uptake.sources.tables import mortgage
@@ -55,7 +55,7 @@ def bucket(df: DataFrame, column: str, k: int, filler: str, value: str | None =
 
 def explore_contacts(spark: SparkSession, root: str) -> DataFrame:
     """Campaign lines with the married flag, education rank and learned job and email buckets."""
-    contacts = dedupe_contacts(spark, root).withColumn("_domain", email_domain("company_email"))
+    contacts = distinct_contacts(spark, root).withColumn("_domain", email_domain("company_email"))
     buckets = {name: (source, k, filler) for name, source, k, filler in P.EXPLORE_BUCKETS}
     job_src, job_k, job_fill = buckets["job_title_top_10"]
     mail_src, mail_k, mail_fill = buckets["company_email_address"]

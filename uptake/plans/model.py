@@ -15,15 +15,13 @@ The steps of the application, in order:
 5. ``score_remainder`` - reload the decision tree and score the unlabelled
    remainder.
 
-Written tables and models go under a folder in the shared checkpoint root,
-named for the input folder, and are replaced on every run. Within one
-session each step's output is remembered, so later steps reuse it.
+Written tables and models go under the shared checkpoint root. Later steps
+reuse them, in later sessions too, until an input file changes (``uptake.saved``).
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
-from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassifier
@@ -48,23 +46,16 @@ from uptake.operators.splits import stratified_split
 from uptake.operators.trees import importance_table, segments
 from uptake.operators.validation import all_passed, declared_columns, empty_like, validation_report
 from uptake.plans.prepare import prepare_features, prepare_remainder, prepare_tables
-from uptake.session import job_folder
+from uptake.saved import SavedWork, input_version, write_table
+from uptake.session import scratch_folder
 from uptake.sources.rules import load_feature_spec
 
 SPLIT = "split"
 MODELS = ("decision_tree", "random_forest")
 SCORE_KEYS = ("first_name", "last_name", "dob", "postcode")
 
-_STATE: dict[tuple[int, str, str], object] = {}
-
-
-def _memo(spark: SparkSession, root: str, step: str):
-    return _STATE.get((id(spark), root.rstrip("/"), step))
-
-
-def _remember(spark: SparkSession, root: str, step: str, value):
-    _STATE[(id(spark), root.rstrip("/"), step)] = value
-    return value
+#: Learned feature plans of this process, by session, input folder, state of the input and step.
+_PLANS: dict[tuple[int, str, str, str], object] = {}
 
 
 # ---------------------------------------------------------------- validation
@@ -81,32 +72,23 @@ def validate_prepared(spark: SparkSession, root: str, min_rows: int | None = Non
     every job that builds on the checked table uses the same ones.
     """
     low, high = row_bounds(spark)
-    low, high = low if min_rows is None else min_rows, high if max_rows is None else max_rows
-    step = f"report {low} {high}"
-    found = _memo(spark, root, step)
-    if found is not None:
-        return found
     spec = load_feature_spec(spark, root)
-    prepared = prepare_features(spark, root)
-    report = validation_report(prepared, spec.names(), spec.numeric, spec.categorical, low, high)
-    return _remember(spark, root, step, report.cache())
+    return validation_report(prepare_features(spark, root), spec.names(), spec.numeric, spec.categorical,
+                             low if min_rows is None else min_rows, high if max_rows is None else max_rows)
 
 
 def checked_path(spark: SparkSession, root: str) -> str | None:
     """Write the checked table when every check passes; its path, or None when a check failed."""
-    step = f"checked {row_bounds(spark)}"
-    found = _memo(spark, root, step)
+    saved = SavedWork(spark, root)
+    step = "checked-{}-{}".format(*row_bounds(spark))
+    found = saved.find(step)
     if found is not None:
-        return found or None
-    report = validate_prepared(spark, root)
-    if not all_passed(report):
-        _remember(spark, root, step, "")
+        return found["path"]
+    if not all_passed(validate_prepared(spark, root)):
         return None
-    spec = load_feature_spec(spark, root)
     prepared = prepare_features(spark, root)
-    path = job_folder(spark, root, "checked")
-    prepared.select(*declared_columns(prepared, [P.KEY], spec.names())).write.mode("overwrite").parquet(path)
-    return _remember(spark, root, step, path)
+    columns = declared_columns(prepared, [P.KEY], load_feature_spec(spark, root).names())
+    return saved.keep(step, {"path": write_table(prepared.select(*columns), "checked")})["path"]
 
 
 def checked_table(spark: SparkSession, root: str) -> DataFrame:
@@ -138,13 +120,12 @@ def assign_parts(checked: DataFrame) -> DataFrame:
 
 def split_path(spark: SparkSession, root: str) -> str:
     """The checked rows with their part, written partitioned by part."""
-    found = _memo(spark, root, "splits")
-    if found is not None:
-        return found
-    checked = checked_table(spark, root)
-    path = job_folder(spark, root, "splits")
-    assign_parts(checked).write.mode("overwrite").partitionBy(SPLIT).parquet(path)
-    return _remember(spark, root, "splits", path)
+    checked = checked_path(spark, root)
+    if checked is None:
+        raise ValueError("the prepared table failed its checks (see validate_prepared), so there is nothing to split")
+    saved = SavedWork(spark, root)
+    found = saved.find("splits")
+    return (found or saved.keep("splits", {"path": write_table(assign_parts(spark.read.parquet(checked)), "splits", SPLIT)}))["path"]
 
 
 def parts(spark: SparkSession, root: str, *names: str) -> DataFrame:
@@ -159,16 +140,15 @@ def train_val_test_split(spark: SparkSession, root: str) -> DataFrame:
 
 
 def holdout_split(spark: SparkSession, root: str) -> DataFrame:
-    """Each checked row's holdout part: test, or train (train and validation of the nested split)."""
-    table = parts(spark, root)
-    return table.select(P.KEY, P.LABEL, F.when(F.col(SPLIT) == "test", "test").otherwise("train").alias(SPLIT))
+    """Each checked row's holdout part: test, or train (train and validation of the nested split); both tables written."""
+    table = parts(spark, root).withColumn(SPLIT, F.when(F.col(SPLIT) == "test", "test").otherwise("train"))
+    return spark.read.parquet(write_table(table, "holdout", SPLIT)).select(P.KEY, P.LABEL, SPLIT)
 
 
 def random_split(spark: SparkSession, root: str) -> DataFrame:
     """Unstratified seeded holdout: exactly ceil(0.2 n) test rows; train and test tables written."""
     checked = checked_table(spark, root).select(P.KEY, P.LABEL)
-    path = job_folder(spark, root, "random_split")
-    stratified_split(checked, [P.KEY], [], P.TEST_SIZE, P.SEED).write.mode("overwrite").partitionBy(SPLIT).parquet(path)
+    path = write_table(stratified_split(checked, [P.KEY], [], P.TEST_SIZE, P.SEED), "random_split", SPLIT)
     return spark.read.parquet(path).select(P.KEY, P.LABEL, SPLIT)
 
 
@@ -187,11 +167,10 @@ def feature_roles(spark: SparkSession, root: str) -> tuple[list[str], list[str]]
 
 
 def _plan(spark: SparkSession, root: str, training: DataFrame, step: str):
-    found = _memo(spark, root, step)
-    if found is not None:
-        return found
-    numeric, categorical = feature_roles(spark, root)
-    return _remember(spark, root, step, fit_feature_plan(training, numeric, categorical))
+    key = (id(spark), root, input_version(spark, root), step)
+    if key not in _PLANS:
+        _PLANS[key] = fit_feature_plan(training, *feature_roles(spark, root))
+    return _PLANS[key]
 
 
 def fitted_imputation_values(spark: SparkSession, root: str) -> DataFrame:
@@ -229,7 +208,9 @@ def fit_model(training: DataFrame, plan, estimator) -> PipelineModel:
     """Preparation stages plus the classifier fitted on the prepared training rows."""
     prep = fit_preparation(training, plan)
     prepared = prep.transform(training.withColumn("_label", F.col(P.LABEL).cast("double")))
-    classifier = estimator.fit(prepared.select(FEATURES, "_label").cache())
+    rows = prepared.select(FEATURES, "_label").cache()
+    classifier = estimator.fit(rows)
+    rows.unpersist()
     return PipelineModel(list(prep.stages) + [classifier])
 
 
@@ -257,61 +238,49 @@ def feature_names(model: PipelineModel) -> list[str]:
     return names
 
 
-def model_path(spark: SparkSession, root: str, name: str) -> str:
-    return job_folder(spark, root, f"models/{name}")
+def train(spark: SparkSession, root: str, name: str = "decision_tree", any_version: bool = False) -> dict:
+    """Where a saved model lies and the salary cap it was trained with; fits and saves it when there is none.
 
-
-@dataclass(frozen=True)
-class Trained:
-    paths: dict[str, str]
-    metrics: DataFrame
-
-
-def train(spark: SparkSession, root: str) -> Trained:
-    """Fit both models on the train part, save them, and keep their validation metrics."""
-    found = _memo(spark, root, "trained")
+    Its validation metrics, importances, segments and an input example lie beside it.
+    With ``any_version`` a model of earlier input counts as well.
+    """
+    saved = SavedWork(spark, root)
+    found = saved.find(name, any_version)
     if found is not None:
         return found
-    training = parts(spark, root, "train")
-    validation = parts(spark, root, "validation")
-    plan = fit_feature_plan(training, *feature_roles(spark, root))
-    rows, paths = [], {}
-    for name, estimator in zip(MODELS, (tree_estimator(), forest_estimator())):
-        model = fit_model(training, plan, estimator)
-        path = model_path(spark, root, name)
-        model.write().overwrite().save(path)
-        paths[name] = path
-        scored = predict(model, validation, [P.LABEL])
-        rows.append(M.binary_metrics(scored, P.LABEL, "predict").select(F.lit(name).alias("model"), "*"))
-        names = feature_names(model)
-        importance_table(spark, name, model.stages[-1].featureImportances, names) \
-            .write.mode("overwrite").parquet(f"{path}_importances")
-        if name == "decision_tree":
-            leafed = model.transform(training)
-            segments(spark, model.stages[-1].toDebugString, names, leafed, "_leaf", P.LABEL) \
-                .write.mode("overwrite").parquet(f"{path}_segments")
-    validation.orderBy(P.KEY).limit(2).drop(SPLIT).write.mode("overwrite").parquet(
-        job_folder(spark, root, "models/input_example"))
-    table = rows[0].unionByName(rows[1]).cache()
-    return _remember(spark, root, "trained", Trained(paths, table))
+    training, validation = parts(spark, root, "train"), parts(spark, root, "validation")
+    model = fit_model(training, _plan(spark, root, training, "plan_train"), tree_estimator() if name == "decision_tree" else forest_estimator())
+    path = scratch_folder(spark, name)
+    model.write().save(path)
+    M.binary_metrics(predict(model, validation, [P.LABEL]), P.LABEL, "predict").write.parquet(f"{path}_metrics")
+    names = feature_names(model)
+    importance_table(spark, name, model.stages[-1].featureImportances, names).write.parquet(f"{path}_importances")
+    if name == "decision_tree":
+        segments(spark, model.stages[-1].toDebugString, names, model.transform(training), "_leaf", P.LABEL) \
+            .write.parquet(f"{path}_segments")
+    validation.orderBy(P.KEY).limit(2).drop(SPLIT).write.parquet(f"{path}_input_example")
+    return saved.keep(name, {"path": path, "salary_cap": prepare_tables(spark, root).salary_cap})
 
 
 def train_models(spark: SparkSession, root: str) -> DataFrame:
     """Validation rows and accuracy, precision, recall, F2 of each fitted model."""
-    return train(spark, root).metrics.select(
-        "model", F.col("rows").alias("validation_rows"), "accuracy", "precision", "recall", "f2")
+    tree, forest = (spark.read.parquet(f"{train(spark, root, name)['path']}_metrics").select(
+        F.lit(name).alias("model"), F.col("rows").alias("validation_rows"), "accuracy", "precision", "recall", "f2")
+        for name in MODELS)
+    return tree.unionByName(forest)
 
 
 def load_model(spark: SparkSession, root: str, name: str = "decision_tree") -> PipelineModel:
-    """Load a model saved by training; trains first when this session has not."""
-    return PipelineModel.load(train(spark, root).paths[name])
+    """Load a model saved by training; trains first when none is saved for the input as it is now."""
+    return PipelineModel.load(train(spark, root, name)["path"])
 
 
 def evaluate_model(spark: SparkSession, root: str, name: str = "decision_tree") -> DataFrame:
-    """Test-part metrics of a saved model."""
+    """Test-part metrics of a saved model, written and read back."""
     scored = predict(load_model(spark, root, name), parts(spark, root, "test"), [P.LABEL])
-    return M.binary_metrics(scored, P.LABEL, "predict").select(
+    metrics = M.binary_metrics(scored, P.LABEL, "predict").select(
         F.lit(name).alias("model"), F.col("rows").alias("test_rows"), "accuracy", "precision", "recall", "f1", "f2")
+    return spark.read.parquet(write_table(metrics, "test_metrics"))
 
 
 def confusion_matrix(spark: SparkSession, root: str) -> DataFrame:
@@ -347,14 +316,13 @@ def compare_models(spark: SparkSession, root: str) -> DataFrame:
 
 def feature_importance(spark: SparkSession, root: str) -> DataFrame:
     """Impurity importance of each encoded feature in both saved models."""
-    paths = train(spark, root).paths
-    tables = [spark.read.parquet(f"{paths[name]}_importances") for name in MODELS]
+    tables = [spark.read.parquet(f"{train(spark, root, name)['path']}_importances") for name in MODELS]
     return tables[0].unionByName(tables[1])
 
 
 def tree_segments(spark: SparkSession, root: str) -> DataFrame:
     """Leaves of the saved tree as customer segments with their training rows and positive rate."""
-    return spark.read.parquet(f"{train(spark, root).paths['decision_tree']}_segments")
+    return spark.read.parquet(f"{train(spark, root)['path']}_segments")
 
 
 def score_rows(model: PipelineModel, rows: DataFrame) -> DataFrame:
@@ -363,14 +331,61 @@ def score_rows(model: PipelineModel, rows: DataFrame) -> DataFrame:
 
 def score_remainder(spark: SparkSession, root: str) -> DataFrame:
     """Keys and the saved decision tree's 0/1 class for every unlabelled joined line."""
-    found = _memo(spark, root, "scores")
-    if found is not None:
-        return spark.read.parquet(found)
     scored = score_rows(load_model(spark, root), prepare_remainder(spark, root))
-    path = job_folder(spark, root, "predictions")
-    scored.write.mode("overwrite").parquet(path)
-    _remember(spark, root, "scores", path)
-    return spark.read.parquet(path)
+    return spark.read.parquet(write_table(scored, "predictions"))
+
+
+def threshold_curve(spark: SparkSession, root: str) -> DataFrame:
+    """What each cut-off on the saved tree's probability selects on the validation part; the best F2 is chosen.
+
+    There are as many cut-offs as the tree has different leaves, so ordering them needs one small task.
+    """
+    scored = predict(load_model(spark, root), parts(spark, root, "validation"), [P.LABEL])
+    steps = scored.groupBy(F.col("probability").alias("threshold")).agg(F.count("*").alias("n"), F.sum(P.LABEL).alias("p"))
+    every = Window.partitionBy(F.lit(0))
+    above = every.orderBy(F.desc("threshold"))
+    counts = steps.select("threshold", F.sum("n").over(above).alias("selected"), F.sum("p").over(above).cast("long").alias("hits"),
+                          F.sum("n").over(every).alias("rows"), F.sum("p").over(every).alias("positives"))
+
+    def ratio(part, whole):
+        return F.coalesce(F.try_divide(part, whole), F.lit(0.0)).cast("double")
+
+    selected, hits, positives = F.col("selected"), F.col("hits"), F.col("positives")
+    curve = counts.select(
+        "threshold", "selected", "hits", ratio(hits, selected).alias("precision"), ratio(hits, positives).alias("recall"),
+        ratio(selected - hits, F.col("rows") - positives).alias("false_positive_rate"),
+        ratio(5 * hits, 4 * positives + selected).alias("f2"))
+    best = F.row_number().over(every.orderBy(F.desc("f2"), F.desc("threshold")))
+    return curve.withColumn("chosen", best == 1)
+
+
+def resume_from_saved(spark: SparkSession, root: str, steps: Iterable[str] = ("test_model", "inference"),
+                      model: str | None = None, table: str | None = None) -> DataFrame:
+    """Evaluate and score with saved work only; returns the written predictions, or the metrics if only those are wanted.
+
+    ``model`` and ``table`` are paths, by default those of the saved tree and the checked
+    table. A full run comes first when nothing is saved yet. Any table with the
+    declared keys and features can be scored; a missing one is an error that names it.
+    """
+    saved, checked = SavedWork(spark, root), "checked-{}-{}".format(*row_bounds(spark))
+    if any(saved.find(step, any_version=True) is None for step in ("decision_tree", "splits", checked)):
+        run_application(spark, root)
+        if saved.find("decision_tree", any_version=True) is None:
+            raise ValueError("the prepared table failed its checks (see validate_prepared), so no model is saved")
+    loaded = PipelineModel.load(model or saved.find("decision_tree", any_version=True)["path"])
+    metrics = None
+    if "test_model" in steps:
+        test = spark.read.parquet(saved.find("splits", any_version=True)["path"]).where(F.col(SPLIT) == "test")
+        found = M.binary_metrics(predict(loaded, test, [P.LABEL]), P.LABEL, "predict")
+        metrics = spark.read.parquet(write_table(found.select("accuracy", "precision", "recall", "f1", "f2"), "test_metrics"))
+    if "inference" not in steps:
+        return metrics
+    rows = spark.read.parquet(table or saved.find(checked, any_version=True)["path"])
+    numeric, categorical = feature_roles(spark, root)
+    needed = [P.KEY, *SCORE_KEYS, *numeric, *categorical]
+    if missing := [c for c in needed if c not in rows.columns]:
+        raise ValueError(f"the table to score lacks {', '.join(missing)}")
+    return spark.read.parquet(write_table(score_rows(loaded, rows.select(*needed)), "predictions"))
 
 
 # ---------------------------------------------------------------- fits on train + validation
@@ -428,9 +443,9 @@ def run_application(spark: SparkSession, root: str, steps: Iterable[str] | None
     if "split" in wanted:
         split_path(spark, root)
     if "train" in wanted:
-        train(spark, root)
+        train_models(spark, root)
     if "evaluate" in wanted:
-        evaluate_model(spark, root).write.mode("overwrite").parquet(job_folder(spark, root, "test_metrics"))
+        evaluate_model(spark, root)
     if "score" in wanted:
         return score_remainder(spark, root)
     return None

@@ -31,22 +31,27 @@ from uptake.functions import (
     total_months,
 )
 from uptake.operators.quantiles import quantile
-from uptake.session import scratch_folder
+from uptake.saved import SavedWork, write_table
 from uptake.sources.rules import Config, load_config
 from uptake.sources.tables import campaign, mortgage
 
 
-def dedupe_contacts(spark: SparkSession, root: str) -> DataFrame:
+def distinct_contacts(spark: SparkSession, root: str) -> DataFrame:
     """The campaign export with one row per line number."""
     return campaign(spark, root).dropDuplicates([P.KEY])
 
 
+def dedupe_contacts(spark: SparkSession, root: str) -> DataFrame:
+    """Write the campaign export with one row per line number and read it back."""
+    return spark.read.parquet(write_table(distinct_contacts(spark, root), "contacts"))
+
+
 def positional_join(spark: SparkSession, root: str, suffixes: tuple[str, str] = ("_x", "_y")) -> DataFrame:
     """Campaign and mortgage lines with the same line number side by side (inner join).
 
     Shared column names other than the key get ``suffixes``.
     """
-    left = dedupe_contacts(spark, root)
+    left = distinct_contacts(spark, root)
     right = mortgage(spark, root)
     return align_lines(left, right, suffixes)
 
@@ -94,37 +99,26 @@ class PreparedTables:
     labelled: str
     remainder: str
     salary_cap: float | None
-    columns: tuple[str, ...]
-
-
-_PREPARED: dict[tuple[int, str], PreparedTables] = {}
 
 
-def prepare_tables(spark: SparkSession, root: str, out: str | None = None) -> PreparedTables:
+def prepare_tables(spark: SparkSession, root: str) -> PreparedTables:
     """Write the labelled table and the unlabelled remainder; return their paths and the cap.
 
-    Results are remembered per session and input folder, so later steps of the
-    same application read the written tables instead of recomputing them.
+    Later steps and sessions read the written tables until an input file changes.
     """
-    key = (id(spark), root.rstrip("/"))
-    if out is None and key in _PREPARED:
-        return _PREPARED[key]
-    config = load_config(spark, root)
-    base = out or scratch_folder(spark, "prepare")
-    joined = derive_features(positional_join(spark, root), config)
-    staged = f"{base}/joined"
-    joined.write.parquet(staged)
-    table = spark.read.parquet(staged)
-    cap = quantile(table, "annual_salary", P.SALARY_CAP_Q)
-    columns = tuple(table.columns)
-    capped = table.select(*[cap_above(c, cap) if c == "annual_salary" else F.col(c) for c in columns])
-    labelled, remainder = f"{base}/labelled", f"{base}/remainder"
-    capped.where(F.col(P.LABEL).isNotNull()).write.parquet(labelled)
-    capped.where(F.col(P.LABEL).isNull()).write.parquet(remainder)
-    result = PreparedTables(labelled, remainder, cap, columns)
-    if out is None:
-        _PREPARED[key] = result
-    return result
+    saved = SavedWork(spark, root)
+    found = saved.find("prepared")
+    if found is None:
+        config = load_config(spark, root)
+        table = spark.read.parquet(write_table(derive_features(positional_join(spark, root), config), "joined"))
+        cap = quantile(table, "annual_salary", P.SALARY_CAP_Q)
+        capped = table.select(*[cap_above(c, cap) if c == "annual_salary" else F.col(c) for c in table.columns])
+        found = saved.keep("prepared", {
+            "labelled": write_table(capped.where(F.col(P.LABEL).isNotNull()), "labelled"),
+            "remainder": write_table(capped.where(F.col(P.LABEL).isNull()), "remainder"),
+            "salary_cap": cap,
+        })
+    return PreparedTables(**found)
 
 
 def prepare_features(spark: SparkSession, root: str) -> DataFrame:

@@ -24,7 +24,7 @@ from uptake.functions import (
 from uptake.operators import aggregates as A
 from uptake.operators.quantiles import column_quantiles, quantile, quantiles
 from uptake.plans.audits import computed_age
-from uptake.plans.prepare import cap_above, dedupe_contacts
+from uptake.plans.prepare import cap_above, distinct_contacts
 from uptake.sources.rules import load_rule_sets
 from uptake.sources.tables import mortgage
 
@@ -177,7 +177,7 @@ def impute_segment_median(spark: SparkSession, root: str) -> DataFrame:
 
 def top_k_buckets(spark: SparkSession, root: str) -> DataFrame:
     """The exploration buckets: each line's value if among the k commonest, else the filler; lines per bucket."""
-    contacts = dedupe_contacts(spark, root).select(
+    contacts = distinct_contacts(spark, root).select(
         "job_title", email_domain("company_email").alias("email_domain"))
     homes = mortgage(spark, root).select("town", "paye", strip_digits("salary_band").alias("band_text"))
     parts = []

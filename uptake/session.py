@@ -27,16 +27,16 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, **conf:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and intermediate tables.
 
-    Reads ``spark.checkpoint.dir`` (or the context's checkpoint folder). Jobs
-    that write intermediate tables need it; it must be on storage every
+    Reads ``spark.checkpoint.dir`` itself, so that later sessions find the same
+    folder: the context's own checkpoint folder lies below it under a new name for
+    each session, and is used only where the setting is absent. It must be on storage every
     executor can reach.
     """
     sc = spark.sparkContext
-    root = sc.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-        if root:
-            sc.setCheckpointDir(root)
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if root and not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
+    root = root or sc.getCheckpointDir()
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder")
     return root.rstrip("/")

@@ -16,13 +16,15 @@ input folder, so a later run continues the earlier one.
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from uptake import presets as P
 from uptake.operators.quantiles import quantile
-from uptake.plans.model import SCORE_KEYS, load_model, score_rows
-from uptake.plans.prepare import align_lines, cap_above, derive_features, prepare_tables
+from uptake.plans.model import SCORE_KEYS, score_rows, train
+from uptake.plans.prepare import align_lines, cap_above, derive_features
+from uptake.saved import write_table
 from uptake.session import job_folder
 from uptake.sources.rules import load_config
 from uptake.sources.tables import CAMPAIGN_SCHEMA, mortgage, table_path
@@ -42,18 +44,20 @@ def _use_disk_state(spark: SparkSession) -> None:
         spark.conf.set(STATE_STORE, ROCKSDB_STATE_STORE)
 
 
-def contact_source(root: str, source: str | None) -> tuple[str, str | None]:
+def contact_source(spark: SparkSession, root: str, source: str | None) -> tuple[str, str | None]:
     """The folder to watch and the file-name pattern to take from it.
 
-    Without ``source`` the export file of ``root`` itself is streamed (a file
-    stream watches a folder, so the folder is ``root`` and the pattern the
-    export's file name); with ``source`` every parquet file landing in that
+    Without ``source`` the export of ``root`` itself is streamed: a folder of part
+    files as it is, a single file by its name in ``root``, as a file
+    stream watches a folder. With ``source`` every parquet file landing in that
     folder is a new part of the export.
     """
     if source:
         return source, None
     path = table_path(root, "campaign_contacts")
-    return path.rsplit("/", 1)[0], path.rsplit("/", 1)[1]
+    folder, name = path.rsplit("/", 1)
+    first = spark.read.format("binaryFile").load(path).select("path").first()
+    return (folder, name) if first and first["path"].endswith(f"/{name}") else (path, None)
 
 
 def contact_stream(spark: SparkSession, folder: str, pattern: str | None = None,
@@ -70,7 +74,7 @@ def contact_stream(spark: SparkSession, folder: str, pattern: str | None = None,
 def prepared_stream(spark: SparkSession, root: str, source: str | None, files_per_batch: int | None = None) -> DataFrame:
     """Streamed contacts joined to the static mortgage export, features derived, salary not yet capped."""
     config = load_config(spark, root)
-    folder, pattern = contact_source(root, source)
+    folder, pattern = contact_source(spark, root, source)
     joined = align_lines(contact_stream(spark, folder, pattern, files_per_batch), mortgage(spark, root))
     return derive_features(joined, config)
 
@@ -103,20 +107,20 @@ def stream_prepare_contacts(spark: SparkSession, root: str, source: str | None =
     cap = quantile(stored, "annual_salary", P.SALARY_CAP_Q)
     columns = stored.columns
     capped = stored.select(*[cap_above(c, cap) if c == "annual_salary" else F.col(c) for c in columns])
-    return capped.where(F.col(P.LABEL).isNotNull())
+    return spark.read.parquet(write_table(capped.where(F.col(P.LABEL).isNotNull()), "streamed"))
 
 
 def stream_score_contacts(spark: SparkSession, root: str, source: str | None = None,
                           folder: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """The saved decision tree's 0/1 class for each streamed, never-contacted, joined line.
 
-    The model and the salary cap are the ones learned by batch training on
-    ``root``; each micro-batch is capped and scored row by row, so a line's
+    The model and the salary cap are those saved by the last training on
+    ``root``, whatever has arrived since; each micro-batch is capped and scored row by row, so a line's
     class equals its batch prediction.
     """
     _use_disk_state(spark)
-    cap = prepare_tables(spark, root).salary_cap
-    model = load_model(spark, root)
+    trained = train(spark, root, any_version=True)
+    cap, model = trained["salary_cap"], PipelineModel.load(trained["path"])
     base = folder or job_folder(spark, root, "stream_score")
     table = f"{base}/table"
     prepared = prepared_stream(spark, root, source, files_per_batch)
