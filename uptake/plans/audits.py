@@ -220,7 +220,8 @@ def tail_rows(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
     """The last ``n`` distinct campaign lines beside the mortgage lines with the same numbers."""
     last = (campaign(spark, root).select(P.KEY, "first_name", "last_name")
             .dropDuplicates([P.KEY]).orderBy(F.desc(P.KEY)).limit(n))
-    homes = mortgage(spark, root).select(P.KEY, "full_name", "dob")
+    lines = [r[P.KEY] for r in last.collect()]  # n numbers, so that the scan can skip all other lines
+    homes = mortgage(spark, root).where(F.col(P.KEY).isin(lines)).select(P.KEY, "full_name", "dob")
     return last.join(homes, P.KEY, "left").select(P.KEY, "first_name", "last_name", "full_name", "dob")
 
 
