@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from uptake.llm import embeddings, licenses, packing, personal, secrets, sentencepieces, simhash, spotsigs, toxicity, urls
+from uptake.llm import embeddings, filters, licenses, packing, passages, personal, secrets, sentencepieces, simhash, spotsigs, toxicity, urls
 
 
 #: Score from which a document counts as toxic.
@@ -123,3 +123,18 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     return docs.select("doc_id", held_out().alias("held_out"), score.alias("score")).withColumn(
         "predicted", (F.col("score") >= TOXIC_SCORE).cast("int")
     )
+
+
+def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
+    """What five quality filters remove from each source in every order, and how many good and toxic documents go."""
+    docs = spark.read.parquet(f"{root}/documents.parquet")
+    marks = spark.read.parquet(f"{root}/labels.parquet").groupBy(F.col("doc_id").alias("doc")).agg(
+        F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
+    failed = filters.failed_filters(docs, F.col("source")).join(marks, "doc", "left")
+    return filters.audit_filters(failed, "ABCDE", {"good_lost": F.col("good"), "toxic_lost": F.col("toxic")})
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """How many bytes of each document repeat passages of 50 bytes or more of smaller ids, and a checksum of the rest."""
+    found = passages.cut_repeated_passages(_documents(spark, root), least=50)
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
