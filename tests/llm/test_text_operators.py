@@ -65,6 +65,12 @@ def test_one_row_of_each_group_stays(spark):
     assert sorted(r["doc_id"] for r in kept.collect()) == [3, 9]
 
 
+def test_texts_that_share_an_id_are_told_apart(spark):
+    rows = [(1, "a b c"), (2, "a b c"), (2, "a text of its own"), (None, "a b c"), (None, "a b c")]
+    kept = [(r["doc_id"], r["text"]) for r in simhash.keep_first_copies(docs(spark, rows)).collect()]
+    assert sorted(kept, key=str) == [(1, "a b c"), (2, "a text of its own"), (None, "a b c"), (None, "a b c")]
+
+
 def test_vector_links_match_all_pairs(spark):
     rng = np.random.default_rng(4)
     base = rng.standard_normal((40, 16))
@@ -107,6 +113,15 @@ def test_fingerprints_compare_texts_and_find_the_next(spark):
     assert pair[0] == 1.0
 
 
+def test_likeness_is_plain_jaccard_for_sets_of_any_size(spark):
+    sets = [[1], list(range(1, 41)), [2, 3], [50, 51, 52]]
+    rows = spark.createDataFrame([(a, b) for a in sets for b in sets], "a array<int>, b array<int>")
+    for row in rows.select("a", "b", spotsigs.likeness(F.col("a"), F.col("b")).alias("x"), spotsigs.likeness(F.col("a"), F.col("b"), 0.5).alias("near")).collect():
+        a, b = set(row["a"]), set(row["b"])
+        assert row["x"] == pytest.approx(len(a & b) / len(a | b))
+        assert row["near"] == row["x"] if row["x"] >= 0.5 else row["near"] in (None, row["x"])
+
+
 def test_aliases_share_a_block_unless_allowed(spark):
     link = '<link rel="canonical" href="http://bad.org/x">'
     rows = [(1, "http://mirror.io/a", link), (2, "http://bad.org/x", ""), (3, "http://mirror.io/b", ""), (4, None, None), (5, "nothing", "")]
@@ -118,6 +133,13 @@ def test_aliases_share_a_block_unless_allowed(spark):
     assert {r["page"]["page_id"]: r["verdict"] for r in urls.judge_urls(pages, rules, redirects).collect()}[1] == "allow"
 
 
+def test_texts_that_are_no_addresses_share_nothing(spark):
+    rows = [(1, "no scheme", '<link rel="canonical" href="http://bad.org/x">', "x"), (2, "something else", "", "y")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string, _host string")
+    assert {r["page"]["page_id"]: r["verdict"] for r in urls.judge_urls(pages, {"bad.org/": "block"}).collect()} == {1: "block", 2: "allow"}
+    assert urls.judge_urls(pages.limit(0), {}).count() == 0
+
+
 def test_packing_is_gapless_and_tight(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], packing.VOCABULARY)
     rows = [(i, t) for i, t in enumerate(random_texts(400, 6))] + [(1000, None), (1001, "alpha " * 9000)]
@@ -162,6 +184,23 @@ def test_toxicity_on_held_out_texts(spark):
     assert np.mean(right) > 0.95 and 0 <= model.score(None) <= 1
 
 
+def test_labels_that_teach_nothing_drop_nothing(spark):
+    table = docs(spark, list(enumerate(random_texts(20))))
+    for labels in ([], [(1, 1)], [(1, 1), (2, 0), (3, 0)], [(900 + i, i % 2) for i in range(40)], [(i, 1) for i in range(20)]):
+        model = toxicity.fit_toxicity(table, spark.createDataFrame(labels, "doc_id long, toxic int"))
+        assert not model.informed and toxicity.drop_toxic(table, model, threshold=0.3).count() == 20
+        assert model.score("any text") == pytest.approx(sum(t for _, t in labels) / max(1, len(labels)), abs=1e-9)
+
+
+def test_clashing_column_names(spark):
+    table = docs(spark, [(1, "mail jo@example.com"), (2, "@" * 300_000)])
+    for name in ("_known", "_found", "secrets", "_doc"):
+        table = table.withColumn(name, F.lit("mine"))
+    found = {r["doc_id"]: r for r in personal.find_personal(table, None).collect()}
+    assert [s["kind"] for s in found[1]["_known"]] == ["email"] and found[1]["_found"] == "mine" and found[2]["_known"] == []
+    assert secrets.scan_secrets(table, [0.0] * len(secrets.ALPHABET) ** 2).columns.count("secrets") == 1
+
+
 @pytest.mark.parametrize("rows", [ODD, []], ids=["odd", "empty"])
 def test_odd_and_empty_tables(spark, rows):
     table = docs(spark, rows).withColumn("votes", F.lit(1)).withColumn("_row", F.lit(2)) if rows else docs(spark, rows)

@@ -43,15 +43,15 @@ def luhn(digits: str) -> bool:
 
 
 def _emails(text: str) -> Iterator[Span]:
-    end = 0
+    after = 0  # the last at sign or address before this one
     at = text.find("@")
     while at >= 0:
-        before = text[end:at]
-        start = end + len(before.rstrip(_LOCAL))
+        start = after + len(text[after:at].rstrip(_LOCAL))
+        after = at + 1
         if start < at and (domain := _DOMAIN.match(text, at)):
-            end = domain.end()
-            yield "email", start, end
-        at = text.find("@", max(at + 1, end))
+            after = domain.end()
+            yield "email", start, after
+        at = text.find("@", after)
 
 
 def _ips(text: str) -> Iterator[Span]:
@@ -212,7 +212,8 @@ def find_personal(docs: DataFrame, tagger: CharacterTagger | None, text_column:
             told = [[[dict(zip(("kind", "start", "end"), s)) for s in part] for part in pair] for pair in found]
             yield pd.DataFrame(told, columns=["_known", "_added"])
 
-    return docs.withColumn("_found", search(text_column)).select(*docs.columns, "_found._known", "_found._added")
+    kept = [c for c in docs.columns if c not in ("_known", "_added")]
+    return docs.select(F.struct(*kept).alias("_doc"), search(text_column).alias("_found")).select("_doc.*", "_found._known", "_found._added")
 
 
 def mask_personal(docs: DataFrame, tagger: CharacterTagger | None, text_column: str = "text") -> DataFrame:

@@ -120,13 +120,13 @@ def labelled_samples(docs: DataFrame, text_column: str = "text", max_docs: int =
 
 
 def scan_secrets(docs: DataFrame, ratios: list[float], text_column: str = "text", least_ratio: float = LEAST_RATIO) -> DataFrame:
-    """``docs`` without the text, and ``secrets``: an array of kind, start, end and value, by start and then kind.
+    """``docs`` without the text, and a new column ``secrets``: an array of kind, start, end and value, by start and then kind.
 
     Kinds are those of ``PATTERNS`` and ``random``, for other strings that the models
     find random; these don't overlap the patterns' spans. Positions count code points, the end is exclusive.
     Null and empty texts have an empty array; an empty table gives an empty result.
     """
-    kept = [c for c in docs.columns if c != text_column]
+    kept = [c for c in docs.columns if c not in (text_column, "secrets")]
     kinds = [*PATTERNS, "random"]
     found = docs.select(F.struct(*kept).alias("_doc"), F.coalesce(F.col(text_column), F.lit("")).alias("_text")).select(
         "_doc", *(credential_spans(F.col("_text"), k).alias(k) for k in PATTERNS), pattern_spans(F.col("_text"), STRING).alias("random")

@@ -108,21 +108,36 @@ def near_duplicates(
         docs.select(F.col(id_column).alias("doc"), fingerprint(F.col(text_column), shingle_words).alias("fingerprint")),
         "fingerprints",
     )
+    return prints.join(_groups(prints, max_bits), "fingerprint").select(F.col("doc").alias(id_column), "fingerprint", "component_id")
+
+
+def _groups(prints: DataFrame, max_bits: int) -> DataFrame:
     distinct = prints.groupBy("fingerprint").agg(F.min("doc").alias("node"))
     components = connected_components(near_links(distinct, max_bits))
-    groups = distinct.join(components, "node", "left").select("fingerprint", F.coalesce("component", "node").alias("component_id"))
-    return prints.join(groups, "fingerprint").select(F.col("doc").alias(id_column), "fingerprint", "component_id")
+    return distinct.join(components, "node", "left").select("fingerprint", F.coalesce("component", "node").alias("component_id"))
 
 
 def keep_first_copies(
     docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", shingle_words: int = 5, max_bits: int = 3
 ) -> DataFrame:
-    """One row of each group, all columns: the one with the smallest id, and one only if ids repeat."""
-    groups = written(near_duplicates(docs, id_column, text_column, shingle_words, max_bits), "near-duplicates")
-    copies = groups.where(F.col("component_id") != F.col(id_column)).select(id_column)
-    repeated = written(groups.groupBy(id_column).count().where("count > 1").select(id_column), "repeated-ids")
-    kept = docs.join(copies, id_column, "left_anti").select(*docs.columns)
+    """One row of each group, all columns: the one with the smallest id.
+
+    Rows may share an id: texts are told apart by their hash, and one of the group's
+    stays. Rows without an id stay.
+    """
+    mark = F.xxhash64(F.col(text_column))
+    prints = written(
+        docs.where(F.col(id_column).isNotNull())
+        .select(F.col(id_column).alias("doc"), mark.alias("mark"), fingerprint(F.col(text_column), shingle_words).alias("fingerprint")),
+        "fingerprints",
+    )
+    firsts = prints.join(_groups(prints, max_bits), "fingerprint").groupBy("component_id").agg(F.min(F.struct("doc", "mark")).alias("first"))
+    copies = written(prints.join(firsts.select("first.*"), ["doc", "mark"], "left_anti").select(F.col("doc").alias("_doc"), F.col("mark").alias("_mark")), "near-copies")
+    repeated = written(
+        prints.groupBy("doc", "mark").count().where("count > 1").select(F.col("doc").alias("_doc"), F.col("mark").alias("_mark")), "repeated-rows"
+    )
+    same = (F.col(id_column) == F.col("_doc")) & (mark == F.col("_mark"))
+    kept = docs.join(copies, same, "left_anti")
     if repeated.isEmpty():
         return kept
-    firsts = kept.join(repeated, id_column, "left_semi").dropDuplicates([id_column])
-    return kept.join(repeated, id_column, "left_anti").select(*docs.columns).unionByName(firsts.select(*docs.columns))
+    return kept.join(repeated, same, "left_anti").unionByName(kept.join(repeated, same, "left_semi").dropDuplicates([id_column, text_column]))

@@ -4,14 +4,12 @@ Common words ("the", "of") are anchors that prose has everywhere and that menus,
 tables and boilerplate lack. Each anchor starts a chain: the anchor and the next
 content words after it, passing over other anchors. The set of a text's chains is its signature set;
 a text whose words hold no anchor uses chains from every word. Sets are
-compared by Jaccard similarity. Sets whose sizes lie in distant partitions can't be
-alike, so those pairs are settled without a look at their members.
+compared by Jaccard similarity. A search for alike sets passes over those whose sizes lie in
+distant partitions, as they can't reach the likeness it asks for.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,8 +25,6 @@ ANCHORS = (
     "con de el los las no para por se su y"
 ).split()
 CHAIN_WORDS = 2
-#: Likeness below which sets needn't be told apart from unlike ones.
-LEAST_LIKENESS = 0.05
 _MARK = "\x01"
 
 
@@ -67,17 +63,22 @@ def fingerprint(signatures: Column) -> Column:
     return F.array_join(F.transform(signatures, lambda x: F.lpad(F.hex(F.pmod(x.cast("long"), F.lit(1 << 32))), 8, "0")), "")
 
 
-def size_partition(signatures: Column, least: float = LEAST_LIKENESS) -> Column:
+def size_partition(signatures: Column, least: float) -> Column:
     """Partition of a set by its size; sets two or more partitions apart are less alike than ``least``."""
-    return F.floor(F.log(F.size(signatures).cast("double")) / math.log(1 / least))
+    return F.floor(F.log(F.size(signatures).cast("double")) / F.log(F.lit(1 / least)))
+
 
+def likeness(a: Column, b: Column, least: float = 0.0) -> Column:
+    """Jaccard similarity of two signature sets, from 0 to 1.
 
-def likeness(a: Column, b: Column, least: float = LEAST_LIKENESS) -> Column:
-    """Jaccard similarity of two signature sets, from 0 to 1; 0 where their sizes alone rule out ``least``."""
-    apart = F.abs(size_partition(a, least) - size_partition(b, least)) > 1
+    With ``least``, pairs whose sizes alone rule out that likeness aren't compared: null.
+    """
     shared = F.size(F.array_intersect(a, b)).cast("double")
-    bound = F.least(F.size(a), F.size(b)) / F.greatest(F.size(a), F.size(b))
-    return F.when(apart | (bound < least), F.lit(0.0)).otherwise(shared / (F.size(a) + F.size(b) - shared))
+    full = shared / (F.size(a) + F.size(b) - shared)
+    if not 0 < least < 1:
+        return full
+    near = F.abs(size_partition(a, least) - size_partition(b, least)) <= 1
+    return F.when(near & (F.least(F.size(a), F.size(b)) >= least * F.greatest(F.size(a), F.size(b))), full)
 
 
 def beside_next(rows: DataFrame, id_column: str, columns: list[str], partitions: int | None = None) -> DataFrame:
@@ -109,6 +110,7 @@ def fingerprint_edits(docs: DataFrame, id_column: str = "doc_id", text_column: s
 
     The other document is the one with the next smaller id. Returns the id,
     ``n_chars``, ``text``, ``edited``, their signature sets ``signatures`` and ``edited_signatures``, and ``next_signatures``.
+    Null texts count as empty; an empty table gives no rows; rows without an id have no next one.
     """
     rows = docs.select(F.col(id_column).alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
     pairs = beside_next(with_signatures(rows, "text", "signatures"), "id", ["text", "signatures"])

@@ -27,6 +27,8 @@ ORDER, CODE_BITS = 6, 10
 WORDS = re.compile(r"[^\W\d_]+")
 #: Bound of the labelled sample of each class; the rarer class is usually used whole.
 MAX_LABELLED = 4_000
+#: Documents of each class that calibration needs.
+LEAST_CALIBRATED = 5
 #: Words whose scores a worker remembers before it starts afresh.
 REMEMBERED_WORDS = 400_000
 
@@ -91,6 +93,7 @@ class ToxicityModel:
     context_ratios: np.ndarray
     weights: np.ndarray = field(default_factory=lambda: np.zeros(5))
     known: dict[str, tuple[float, float]] = field(default_factory=dict)
+    informed: bool = True
 
     def word_ratios(self, words: list[str]) -> list[tuple[float, float]]:
         """Log-likelihood ratio of each word and the same by letter."""
@@ -163,6 +166,14 @@ def calibrated(features: np.ndarray, toxic: np.ndarray, weight: np.ndarray, ridg
     return w
 
 
+def uninformed(rate: float) -> ToxicityModel:
+    """A model that can't tell texts apart and scores all of them with one rate."""
+    model = fit_ratios([], np.zeros(0), np.zeros(0))
+    model.weights[0] = np.clip(np.log(max(rate, 1e-13) / max(1 - rate, 1e-13)), -30, 30)
+    model.informed = False
+    return model
+
+
 def fit_toxicity(
     docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text", label_column: str = "toxic",
     max_labelled: int = MAX_LABELLED,
@@ -171,15 +182,14 @@ def fit_toxicity(
 
     Three quarters of them teach the letter models; the rest, which the models have
     not seen, teach how a ratio becomes a probability at the labels' own rate. Null
-    labels, and labels without a document, are left out. Without any toxic or any ordinary
-    label the model scores every text with the rate of toxic labels.
+    labels, and labels without a document, are left out. Where fewer than ``LEAST_CALIBRATED``
+    documents of either class are left to learn the probability from, the model is not
+    ``informed``: it scores every text with the rate of toxic labels.
     """
     marked = labels.select(F.col(id_column).alias("doc"), F.col(label_column).cast("int").alias("toxic")).where("toxic in (0, 1)")
     totals = {r["toxic"]: r["count"] for r in marked.groupBy("toxic").count().collect()}
     if len(totals) < 2:
-        none = fit_ratios([], np.zeros(0), np.zeros(0))
-        none.weights[0] = 30.0 if totals.get(1) else -30.0
-        return none
+        return uninformed(float(totals.get(1, 0) > 0))
     order = F.xxhash64("doc", F.lit(3))
     chosen = [marked.where(F.col("toxic") == t).orderBy(order, "doc").limit(max_labelled) for t in (0, 1)]
     sample = written(  # both parts are bounded, so the ids may be broadcast
@@ -200,10 +210,11 @@ def fit_toxicity(
             yield pd.Series([model.features(t) for t in batch])
 
     rest = sample.where("not learn").select("toxic", features("text").alias("x")).toPandas()
-    if len(rest):
-        toxic = rest["toxic"].to_numpy(float)
-        share = np.where(toxic == 1, totals[1] / max(1, toxic.sum()), totals[0] / max(1, (1 - toxic).sum()))
-        model.weights = calibrated(np.array(rest["x"].tolist()), toxic, share * len(rest) / sum(totals.values()))
+    toxic = rest["toxic"].to_numpy(float)
+    if min(toxic.sum(), (1 - toxic).sum()) < LEAST_CALIBRATED:
+        return uninformed(totals[1] / sum(totals.values()))
+    share = np.where(toxic == 1, totals[1] / toxic.sum(), totals[0] / (1 - toxic).sum())
+    model.weights = calibrated(np.array(rest["x"].tolist()), toxic, share * len(rest) / sum(totals.values()))
     return model
 
 
@@ -219,5 +230,10 @@ def toxicity_score(text: Column, model: ToxicityModel) -> Column:
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, text_column: str = "text", threshold: float = 0.5) -> DataFrame:
-    """The rows of ``docs``, all columns, whose text scores below the threshold."""
+    """The rows of ``docs``, all columns, whose text scores below the threshold.
+
+    A model that isn't informed can't single out documents, so all of them stay.
+    """
+    if not model.informed:
+        return docs
     return docs.where(toxicity_score(F.col(text_column), model) < threshold)

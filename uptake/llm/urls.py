@@ -44,9 +44,10 @@ def longest_rule(host: Column, path: Column, rules: Mapping[str, str]) -> Column
 
 
 def address_key(url: Column) -> Column:
-    """A number for each address, whatever its scheme and fragment."""
+    """A number for each address, whatever its scheme and fragment; without ``://`` the whole text counts."""
     host, path = host_and_path(url)
-    return F.xxhash64(host, path, F.regexp_extract(url, r"(?s)^[^?#]*(\?[^#]*)?", 1))
+    query = F.regexp_extract(url, r"(?s)^[^?#]*(\?[^#]*)?", 1)
+    return F.when(url.contains("://"), F.xxhash64(host, path, query)).otherwise(F.xxhash64(url))
 
 
 def page_links(pages: DataFrame, url_column: str = "url", html_column: str = "html") -> DataFrame:
@@ -78,10 +79,11 @@ def judge_urls(pages: DataFrame, rules: Mapping[str, str], redirects: DataFrame
     without ``://``, have an empty host and path and are allowed unless a rule
     fits. An empty table gives an empty result.
     """
+    kept = [c for c in pages.columns if c != html_column]
     host, path = host_and_path(F.col(url_column))
     judged = (
-        pages.select("*", host.alias("_host"), path.alias("_path"), address_key(F.col(url_column)).alias("_key"))
-        .withColumn("_found", longest_rule(F.col("_host"), F.col("_path"), rules)).drop(html_column)
+        pages.select(F.struct(*kept).alias("page"), host.alias("_host"), path.alias("_path"), address_key(F.col(url_column)).alias("_key"))
+        .withColumn("_found", longest_rule(F.col("_host"), F.col("_path"), rules))
     )
     links = page_links(pages, url_column, html_column)
     if redirects is not None:
@@ -97,8 +99,7 @@ def judge_urls(pages: DataFrame, rules: Mapping[str, str], redirects: DataFrame
         .where("block and not coalesce(allow, false)")
     )
     shared = written(aliases.join(blocked, "component").select(F.col("node").alias("_key"), F.lit("block").alias("_shared")), "blocked-aliases")
-    kept = [c for c in pages.columns if c != html_column]
     return judged.join(shared, "_key", "left").select(
-        F.struct(*kept).alias("page"), F.col("_host").alias("host"), F.col("_path").alias("path"), F.col("_found.rule").alias("rule"),
+        "page", F.col("_host").alias("host"), F.col("_path").alias("path"), F.col("_found.rule").alias("rule"),
         F.coalesce("_found.verdict", "_shared", F.lit("allow")).alias("verdict"),
     )
