@@ -3,6 +3,10 @@
 ``STAGES`` lists the steps in order. Each takes the session, the documents the
 step before it kept, and the folder of tables; each result is written to the
 shared checkpoint folder and read back, so a lost executor repeats one step at most.
+
+Null texts count as empty ones, which are copies of each other: one of them stays. Where
+labels are too few to learn from, no document counts as toxic. Further columns are carried along
+up to packing. An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -26,9 +30,11 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Replace personal data by its kind; the number of characters follows the new text."""
+    """Replace personal data by its kind; the number of characters, where there is one, follows the new text."""
     masked = personal.mask_personal(docs, personal.train_on(docs))
-    return masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+    if "n_chars" in docs.columns:
+        masked = masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return masked.select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
