@@ -16,12 +16,25 @@ from pyspark.sql import functions as F
 from uptake.session import scratch_folder
 
 
-def written(df: DataFrame, job: str) -> DataFrame:
-    """Write a table to a fresh shared folder and read it back: cuts the lineage."""
-    path = scratch_folder(df.sparkSession, job)
+#: Setting that makes Spark delete the shuffle files of a query at its end, rather than at a later clean-up.
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def written(df: DataFrame, job: str, free_shuffles: bool = False) -> DataFrame:
+    """Write a table to a fresh shared folder and read it back: cuts the lineage.
+
+    ``free_shuffles`` deletes the write's shuffle files as soon as it is done, for large ones.
+    """
+    spark = df.sparkSession
+    path = scratch_folder(spark, job)
     schema = df.schema
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(schema).parquet(path)
+    before = spark.conf.get(FREE_SHUFFLES, "false")
+    spark.conf.set(FREE_SHUFFLES, str(free_shuffles or before == "true").lower())
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(FREE_SHUFFLES, before)
+    return spark.read.schema(schema).parquet(path)
 
 
 def bounded_sample(rows: DataFrame, key: str, most: int) -> DataFrame:

@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,10 +27,12 @@ from uptake.llm.components import written
 KEY_BYTES = 24
 #: Windows of a piece at most, and bytes of text that are hashed or sorted together.
 PIECE_WINDOWS, BLOCK_BYTES = 64, 4_000_000
-#: Keys that a task gathers before it deals them out.
-DEALT_KEYS = 2_000_000
-#: Different pieces of one key from which its windows are compared one by one.
+#: Keys, and pieces of text, that a task gathers before it deals them out.
+DEALT_KEYS, DEALT_PIECES = 2_000_000, 300_000
+#: Texts with one key from which its windows go by themselves, each by its own hash.
 CROWDED = 100_000
+#: Bits of a text's hash that stand for it, and of a key within its bucket.
+MARK_BITS, SHORT_BITS = 48, 32
 
 
 def numbers_at(data: np.ndarray, order: str = "<") -> np.ndarray:
@@ -82,35 +85,57 @@ def key_runs(texts: list[bytes], least: int) -> Iterator[tuple[np.ndarray, np.nd
         yield text, start + first - np.r_[0, ends][text], windows, keys[start].view(np.int64)
 
 
+def bucket_bits(parts: int) -> int:
+    """Leading bits of a key that name its bucket: some sixteen buckets for each partition."""
+    return (16 * parts - 1).bit_length()
+
+
+def short_keys(keys: np.ndarray, parts: int) -> np.ndarray:
+    """Bucket and some further bits: enough to tell keys apart; a rare confusion only adds pieces to be compared."""
+    return (keys.view(np.uint64) >> np.uint64(64 - bucket_bits(parts) - SHORT_BITS)).view(np.int64)
+
+
 def _by_text(marks: np.ndarray, keys: np.ndarray) -> pd.DataFrame:
     order = np.argsort(marks, kind="stable")
     cuts = np.flatnonzero(marks[order][1:] != marks[order][:-1]) + 1
-    return pd.DataFrame({"mark": marks[order][np.r_[0, cuts]], "keys": np.split(keys[order], cuts)})
+    return pd.DataFrame({"mark": marks[order][np.append(0, cuts)], "keys": np.split(keys[order], cuts)})
+
+
+def _held_by_several(keys: np.ndarray, marks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Sort by key; whether two or more texts hold the key, and which row is the first of its key."""
+    order = np.lexsort((marks, keys))
+    keys, marks = keys[order], marks[order]
+    first = np.append(True, keys[1:] != keys[:-1])
+    starts = np.flatnonzero(first)
+    last = np.append(starts[1:], len(keys)) - 1
+    return np.repeat(marks[starts] != marks[last], last - starts + 1), keys, marks, first
 
 
 def shared_keys(texts: DataFrame, least: int) -> DataFrame:
-    """Keys that two or more different texts hold, for each of these: ``(mark, keys)``.
+    """Short keys that two or more different texts hold, for each of these: ``(mark, keys)``.
 
     A task already knows the keys that several of its own texts hold. It hands on each
     key once, with one text, so that a passage of very many documents stays small.
     """
     parts = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    shift = np.uint64(64 - (16 * parts - 1).bit_length())
 
     def packed(keys: np.ndarray, marks: np.ndarray, known: bool) -> pd.DataFrame:
-        buckets = keys.view(np.uint64) >> shift
-        order = np.argsort(buckets, kind="stable")
-        cuts = np.r_[0, np.flatnonzero(np.diff(buckets[order])) + 1, len(keys)]
-        keys, marks = keys[order], marks[order]
-        spans = list(zip(cuts[:-1].tolist(), cuts[1:].tolist())) if len(keys) else []
+        buckets = keys >> SHORT_BITS
+        cuts = np.append(np.flatnonzero(np.diff(buckets, prepend=-1)), len(keys)).tolist()
+        low, six = keys.astype(np.uint32), marks.view(np.uint8).reshape(-1, 8)[:, : MARK_BITS // 8]
+        spans = list(zip(cuts[:-1], cuts[1:]))
         return pd.DataFrame({
-            "bucket": buckets[order][cuts[:-1]].astype(np.int64) if len(keys) else np.zeros(0, np.int64), "known": known,
-            "marks": [marks[a:b].tobytes() for a, b in spans], "keys": [keys[a:b].tobytes() for a, b in spans],
+            "bucket": buckets[cuts[:-1]], "known": known,
+            "keys": [low[a:b].tobytes() for a, b in spans], "marks": [six[a:b].tobytes() for a, b in spans],
         })
 
+    def unpacked(bucket: int, keys: bytes, marks: bytes) -> tuple[np.ndarray, np.ndarray]:
+        six = np.frombuffer(marks, np.uint8).reshape(-1, MARK_BITS // 8)
+        whole = np.pad(six, ((0, 0), (0, 8 - MARK_BITS // 8)))
+        return np.frombuffer(keys, np.uint32).astype(np.int64) | (bucket << SHORT_BITS), whole.view(np.int64)[:, 0]
+
     def deal(held: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[pd.DataFrame]:
-        keys, marks = (np.concatenate(x) for x in zip(*held))
-        shared, keys, marks, first = _held_by_several(keys, marks)
+        shared, keys, marks, first = _held_by_several(*(np.concatenate(x) for x in zip(*held)))
         yield packed(keys[shared], marks[shared], True)
         yield packed(keys[first], marks[first], False)
 
@@ -119,7 +144,7 @@ def shared_keys(texts: DataFrame, least: int) -> DataFrame:
         for batch in batches:
             own = batch["mark"].to_numpy(np.int64)
             for text, _, _, keys in key_runs(batch["data"].tolist(), least):
-                held.append((keys, own[text]))
+                held.append((short_keys(keys, parts), own[text]))
                 size += len(keys)
                 if size >= DEALT_KEYS:
                     yield from deal(held)
@@ -128,41 +153,31 @@ def shared_keys(texts: DataFrame, least: int) -> DataFrame:
             yield from deal(held)
 
     def meet(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        def settle(rows: list[tuple]) -> Iterator[pd.DataFrame]:
-            keys, marks = (np.frombuffer(b"".join(r[k] for r in rows), np.int64) for k in (0, 1))
-            shared, keys, marks, _ = _held_by_several(keys, marks)
+        def settle(held: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[pd.DataFrame]:
+            shared, keys, marks, _ = _held_by_several(*(np.concatenate(x) for x in zip(*held)))
             if shared.any():
                 yield _by_text(marks[shared], keys[shared])
 
-        rows, bucket = [], None
+        held, bucket = [], None
         for batch in batches:
-            for b, known, marks, keys in batch.itertuples(index=False):
+            for b, known, *packs in batch.itertuples(index=False):
+                keys, marks = unpacked(b, *packs)
                 if known:
-                    yield _by_text(np.frombuffer(marks, np.int64), np.frombuffer(keys, np.int64))
+                    yield _by_text(marks, keys)
                     continue
-                if b != bucket and rows:
-                    yield from settle(rows)
-                    rows = []
+                if b != bucket and held:
+                    yield from settle(held)
+                    held = []
                 bucket = b
-                rows.append((keys, marks))
-        if rows:
-            yield from settle(rows)
+                held.append((keys, marks))
+        if held:
+            yield from settle(held)
 
-    dealt = texts.select("mark", "data").mapInPandas(anchors, "bucket long, known boolean, marks binary, keys binary")
+    dealt = texts.select("mark", "data").mapInPandas(anchors, "bucket long, known boolean, keys binary, marks binary")
     found = dealt.repartition(parts, "bucket").sortWithinPartitions("bucket").mapInPandas(meet, "mark long, keys array<long>")
     return found.groupBy("mark").agg(F.array_distinct(F.flatten(F.collect_list("keys"))).alias("keys"))
 
 
-def _held_by_several(keys: np.ndarray, marks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Sort by key; whether two or more texts hold the key, and which row is the first of its key."""
-    order = np.lexsort((marks, keys))
-    keys, marks = keys[order], marks[order]
-    first = np.append(True, keys[1:] != keys[:-1])
-    starts = np.flatnonzero(first)
-    last = np.append(starts[1:], len(keys)) - 1
-    return np.repeat(marks[starts] != marks[last], last - starts + 1), keys, marks, first
-
-
 def suffix_array(data: np.ndarray, depth: int) -> np.ndarray:
     """Positions of all suffixes, sorted by their first ``depth`` bytes; the order of equal ones is open."""
     n = len(data)
@@ -243,74 +258,108 @@ def earlier_windows(pieces: list[bytes], firsts: np.ndarray, least: int) -> list
     return found
 
 
-def _pieces(texts: DataFrame, originals: DataFrame, least: int) -> DataFrame:
-    """The text around every shared key of the originals: ``(doc, mark, start, key, piece)``."""
+def first_pieces(pieces: list[bytes], docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Number equal pieces alike, and give the smallest document of each number."""
+    number = pd.factorize(np.array(pieces, object))[0]
+    lowest = np.full(number.max(initial=-1) + 1, np.iinfo(np.int64).max)
+    np.minimum.at(lowest, number, docs)
+    return number, lowest
+
+
+def _pieces(texts: DataFrame, keys: DataFrame, crowded: np.ndarray, least: int) -> DataFrame:
+    """The text around every shared key: ``(doc, mark, start, size, key, piece)``.
+
+    Of equal pieces that a task finds, only those of the smallest document need to be
+    compared any further; the others come without text, as repeats.
+    """
+    parts = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def single_windows(data: bytes, start: int, end: int) -> Iterator[tuple[int, int, int]]:
+        for at in range(start, end - least + 1):
+            yield at, at + least, xxhash.xxh64_intdigest(data[at : at + least]) - (1 << 63)
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held, size = [], 0
         for batch in batches:
             ids, marks, data = batch["doc"].to_numpy(np.int64), batch["mark"].to_numpy(np.int64), batch["data"].tolist()
             wanted = np.unique(np.concatenate(batch["keys"].tolist()))
             for text, start, windows, keys in key_runs(data, least):
-                at = np.flatnonzero(wanted[np.minimum(np.searchsorted(wanted, keys), len(wanted) - 1)] == keys)
-                text, start, end, keys = text[at], start[at], (start + windows + least - 1)[at], keys[at]
-                pieces = [data[t][a:b] for t, a, b in zip(text.tolist(), start.tolist(), end.tolist())]
-                yield pd.DataFrame({"doc": ids[text], "mark": marks[text], "start": start, "key": keys, "piece": pieces})
-
-    keys = shared_keys(texts, least).join(originals, "mark")
-    return texts.join(keys, ["doc", "mark"]).select("doc", "mark", "data", "keys").mapInPandas(cut, "doc long, mark long, start long, key long, piece binary")
+                short = short_keys(keys, parts)
+                at = np.flatnonzero(wanted[np.minimum(np.searchsorted(wanted, short), len(wanted) - 1)] == short)
+                many = np.isin(short[at], crowded)
+                spans = zip(text[at].tolist(), start[at].tolist(), (start + windows + least - 1)[at].tolist(), keys[at].tolist(), many.tolist())
+                rows = [(t, *part) for t, a, b, k, each in spans for part in (single_windows(data[t], a, b) if each else ((a, b, k),))]
+                if rows:
+                    text, start, end, keys = np.array(rows, np.int64).T
+                    held.append(pd.DataFrame({
+                        "doc": ids[text], "mark": marks[text], "start": start, "size": end - start, "key": keys,
+                        "piece": [data[t][a:b] for t, a, b, _ in rows],
+                    }))
+                    size += len(rows)
+                if size >= DEALT_PIECES:
+                    yield without_repeats(held)
+                    held, size = [], 0
+        if held:
+            yield without_repeats(held)
+
+    def without_repeats(held: list[pd.DataFrame]) -> pd.DataFrame:
+        rows = pd.concat(held, ignore_index=True)
+        number, lowest = first_pieces(rows["piece"].tolist(), rows["doc"].to_numpy())
+        return rows.assign(piece=rows["piece"].where(rows["doc"] == lowest[number], None))
+
+    found = texts.join(keys, ["doc", "mark"]).select("doc", "mark", "data", "keys")
+    return found.mapInPandas(cut, "doc long, mark long, start long, size long, key long, piece binary")
+
+
+def _repeats(rows: pd.DataFrame, least: int) -> pd.DataFrame:
+    """Ranges of documents that smaller ones have too, from pieces that hold all rows of their keys."""
+    open_rows = rows[rows["piece"].notna()]
+    ranges = [np.array([0, n]) for n in rows["size"].tolist()]
+    wanted = rows["piece"].isna().to_numpy()
+    if len(open_rows):
+        at, docs = np.flatnonzero(~wanted), open_rows["doc"].to_numpy()
+        number, lowest = first_pieces(open_rows["piece"].tolist(), docs)
+        distinct = np.unique(number, return_index=True)[1]
+        keys = open_rows["key"].to_numpy()[distinct]
+        # A piece that is alone with its key has no window in common with others.
+        several = pd.Series(keys).duplicated(keep=False).to_numpy()
+        compared = np.flatnonzero(several)
+        earlier: dict[int, np.ndarray] = {}
+        if len(compared):
+            pieces = [open_rows["piece"].iat[i] for i in distinct[compared].tolist()]
+            found = earlier_windows(pieces, lowest[compared], least)
+            earlier = {int(c): np.array(r) for c, r in zip(compared, found) if r}
+        wanted[at[docs > lowest[number]]] = True
+        for i in np.flatnonzero((docs == lowest[number]) & np.isin(number, list(earlier))).tolist():
+            ranges[at[i]], wanted[at[i]] = earlier[int(number[i])], True
+    kept = rows[wanted]
+    return kept[["doc", "mark"]].assign(ranges=[ranges[i] + s for i, s in zip(np.flatnonzero(wanted).tolist(), kept["start"].tolist())])
 
 
-def _sorted_pieces(pieces: DataFrame, least: int) -> DataFrame:
-    """Add ``earlier``, the ranges of each piece that smaller documents have too."""
+def repeated_ranges(texts: DataFrame, originals: DataFrame, least: int, crowded: int = CROWDED) -> DataFrame:
+    """Byte ranges of the originals that smaller documents have too: ``(doc, mark, ranges)``, as flat lists of from and to."""
+    keys = written(shared_keys(texts, least).join(originals, "mark"), "shared-keys", free_shuffles=True)
+    counts = keys.select(F.explode("keys").alias("key")).groupBy("key").count().where(F.col("count") > crowded)
+    many = np.array([r["key"] for r in counts.select("key").collect()], np.int64)  # at most one for each ``crowded`` keys
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        def ranges(rows: pd.DataFrame) -> pd.DataFrame:
-            return rows.drop(columns="piece").assign(earlier=earlier_windows(rows["piece"].tolist(), rows["first"].to_numpy(), least))
-
         held, size = [], 0
         for batch in batches:
             held.append(batch)
-            size += int(batch["piece"].str.len().sum())
+            size += int(batch["size"].sum())
             if size < BLOCK_BYTES:
                 continue
             rows = pd.concat(held, ignore_index=True)
             last = rows["key"] == rows["key"].iloc[-1]
             if not last.all():
-                yield ranges(rows[~last])
-            held = [rows[last]]
-            size = int(held[0]["piece"].str.len().sum())
+                yield _repeats(rows[~last], least)
+            held, size = [rows[last]], int(rows["size"][last].sum())
         if held and len(rows := pd.concat(held, ignore_index=True)):
-            yield ranges(rows)
-
-    dealt = pieces.select("key", "digest", "first", "copies", "piece").repartition("key").sortWithinPartitions("key")
-    return dealt.mapInPandas(search, "key long, digest long, first long, copies long, earlier array<long>")
+            yield _repeats(rows, least)
 
-
-def _crowded_pieces(pieces: DataFrame, least: int) -> DataFrame:
-    """The same for keys with very many different pieces, whose windows are grouped one by one."""
-    last = F.octet_length("piece") - least
-    windows = pieces.select(
-        "key", "digest", "first", "copies", F.col("piece"), F.explode(F.sequence(F.lit(0), last)).alias("at")
-    ).withColumn("window", F.substring("piece", F.col("at") + 1, F.lit(least))).drop("piece")
-    lowest = windows.groupBy("window").agg(F.min("first").alias("lowest"))
-    range_of = F.when(F.col("lowest") < F.col("first"), F.array(F.col("at").cast("long"), (F.col("at") + least).cast("long")))
-    return windows.join(lowest, "window").groupBy("key", "digest", "first", "copies").agg(F.flatten(F.collect_list(range_of)).alias("earlier"))
-
-
-def repeated_ranges(texts: DataFrame, originals: DataFrame, least: int, crowded: int = CROWDED) -> DataFrame:
-    """Byte ranges of the originals that smaller documents have too: ``(doc, mark, ranges)``, as flat lists of from and to."""
-    found = _pieces(texts, originals, least).withColumn("digest", F.xxhash64("piece")).withColumn("size", F.octet_length("piece"))
-    pieces = written(found, "shared-pieces")
-    distinct = written(pieces.groupBy("key", "piece", "digest").agg(F.min("doc").alias("first"), F.count("*").alias("copies")), "distinct-pieces")
-    many = written(distinct.groupBy("key").count().where(F.col("count") > crowded).select("key"), "crowded-keys")
-    seen = _sorted_pieces(distinct.join(many, "key", "left_anti"), least)
-    if not many.isEmpty():
-        seen = seen.unionByName(_crowded_pieces(distinct.join(many, "key", "left_semi"), least))
-    telling = seen.where("copies > 1 or size(earlier) > 0").select("key", "digest", "first", "earlier")
-    whole = F.array(F.lit(0).cast("long"), F.col("size").cast("long"))
-    ranges = F.transform(F.when(F.col("doc") > F.col("first"), whole).otherwise(F.col("earlier")), lambda x: x + F.col("start"))
-    known = pieces.select("key", "digest", "doc", "mark", "start", "size").join(telling, ["key", "digest"])
-    return known.select("doc", "mark", ranges.alias("ranges")).where("size(ranges) > 0").groupBy("doc", "mark").agg(F.flatten(F.collect_list("ranges")).alias("ranges"))
+    dealt = _pieces(texts, keys, many, least).repartition("key").sortWithinPartitions("key")
+    found = dealt.mapInPandas(search, "doc long, mark long, ranges array<long>")
+    return written(found.groupBy("doc", "mark").agg(F.flatten(F.collect_list("ranges")).alias("ranges")), "repeated-ranges", free_shuffles=True)
 
 
 def _without(data: bytes, ranges: np.ndarray) -> tuple[bytes, int]:
@@ -332,7 +381,7 @@ def cut_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_colum
     take nothing from others. ``least`` is at least 32. An empty table gives no rows.
     """
     data = F.coalesce(F.col(text_column), F.lit("")).cast("binary")
-    rows = docs.select(F.col(id_column).cast("long").alias("doc"), F.xxhash64(data).alias("mark"), data.alias("data"))
+    rows = docs.select(F.col(id_column).cast("long").alias("doc"), F.xxhash64(data).bitwiseAND((1 << MARK_BITS) - 1).alias("mark"), data.alias("data"))
     long = rows.where(F.col("doc").isNotNull() & (F.octet_length("data") >= least))
     # Copies of a whole text are known by its digest and need no search.
     originals = written(
