@@ -15,7 +15,7 @@ from uptake.sources.tables import SCHEMAS, read_export_csv, write_csv
 def test_order_statistics_with_tiny_brackets_and_ties(spark, values):
     rows = spark.createDataFrame([(float(v),) for v in values], "v double")
     ranks = [0, 499, 500, 999, 1000, 1199, 1200, 1999]
-    found = order_statistics(rows, "v", {0: (len(values), ranks)}, accuracy=20, max_bracket=10)
+    found = order_statistics(rows, "v", {0: (len(values), ranks)})
     assert [found[0, r] for r in ranks] == [np.sort(values)[r] for r in ranks]
 
 

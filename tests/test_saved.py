@@ -16,7 +16,7 @@ from uptake.streaming.contacts import stream_prepare_contacts
 def copy_of(folder: str) -> str:
     root = tempfile.mkdtemp(prefix="saved-test-")
     for name in ("campaign_contacts", "mortgage_holders", "education_levels", "recode_rules", "feature_spec"):
-        shutil.copy(os.path.join(folder, f"{name}.parquet"), root)
+        shutil.copyfile(os.path.join(folder, f"{name}.parquet"), os.path.join(root, f"{name}.parquet"))
     return root
 
 

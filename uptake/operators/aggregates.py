@@ -79,6 +79,12 @@ def stack_columns(df: DataFrame, columns: Sequence[str], value_type: str = "stri
     return df.select(F.explode(F.array(*pairs)).alias("_p")).select("_p.column", "_p.value")
 
 
+def for_every_column(found: DataFrame, columns: Sequence[str], *counts: str) -> DataFrame:
+    """One row per column, also for those that ``found`` lacks because the table is empty; their ``counts`` are 0."""
+    names = found.sparkSession.createDataFrame([(c,) for c in columns], "column string")
+    return names.join(found, "column", "left").fillna(0, subset=list(counts))
+
+
 def distinct_counts(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Distinct values per column, a missing value counting as one value of its own.
 
@@ -89,7 +95,7 @@ def distinct_counts(df: DataFrame, columns: Sequence[str] | None = None) -> Data
     cols = list(columns or df.columns)
     pairs = stack_columns(df, cols)
     distinct = pairs.groupBy("column", "value").agg(F.count(F.lit(1)).alias("_n"))
-    return distinct.groupBy("column").agg(F.count(F.lit(1)).alias("distinct_values"))
+    return for_every_column(distinct.groupBy("column").agg(F.count(F.lit(1)).alias("distinct_values")), cols, "distinct_values")
 
 
 def approx_distinct_counts(df: DataFrame, columns: Sequence[str] | None = None, rsd: float = 0.01) -> DataFrame:
@@ -104,9 +110,10 @@ def approx_distinct_counts(df: DataFrame, columns: Sequence[str] | None = None,
     """
     cols = list(columns or df.columns)
     pairs = stack_columns(df, cols)
-    return pairs.groupBy("column").agg(
+    found = pairs.groupBy("column").agg(
         (F.approx_count_distinct("value", rsd) + F.max(F.col("value").isNull().cast("int")))
         .cast("double").alias("distinct_values"))
+    return for_every_column(found, cols, "distinct_values")
 
 
 def table_info(df: DataFrame, table: str) -> DataFrame:
@@ -142,12 +149,13 @@ def describe_text(df: DataFrame, columns: Sequence[str] | None = None) -> DataFr
     cols = list(columns or string_columns(df))
     freq = stack_columns(df, cols).groupBy("column", "value").agg(F.count(F.lit(1)).alias("n"))
     order = F.struct((-F.col("n")).alias("a"), F.col("value").isNotNull().alias("b"), F.col("value").alias("c"))
-    return freq.groupBy("column").agg(
+    found = freq.groupBy("column").agg(
         F.sum("n").alias("count"),
         F.count(F.lit(1)).alias("unique"),
         F.min_by(F.col("value"), order).alias("top"),
         F.max("n").alias("freq"),
     )
+    return for_every_column(found, cols, "count", "unique", "freq")
 
 
 def class_balance(df: DataFrame, label: str) -> DataFrame:

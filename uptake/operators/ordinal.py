@@ -18,6 +18,38 @@ from pyspark.sql import functions as F
 from uptake.session import checkpoint_root
 
 
+SLICE_CELLS, SLICE_ROWS = 1024, 100_000
+
+
+def rows_between(df: DataFrame, key: str, start: int, stop: int) -> DataFrame:
+    """The rows at positions ``start`` to ``stop`` (half-open, from 0) in ascending order of a whole-number key.
+
+    Only keys are counted, in equal cells between the smallest and the largest; the cells that hold the
+    positions are cut again until few rows are left besides the wanted ones. Those alone
+    are read and sorted. Rows with a null key have no position.
+    """
+    ends = df.agg(F.min(key).alias("low"), F.max(key).alias("high"), F.count(key).alias("n")).first()
+    low, high, n, before = ends["low"], ends["high"], ends["n"], 0
+    start, stop = max(0, start), min(stop, n)
+    if start >= stop:
+        return df.limit(0)
+    while n > SLICE_ROWS + stop - start and high > low:
+        width = (high - low) // SLICE_CELLS + 1
+        cell = F.floor((F.col(key) - low) / width).cast("long")
+        counts = dict(df.where(F.col(key).between(low, high)).groupBy(cell).count().collect())
+        held, upto = [], before
+        for k in sorted(counts):
+            if upto < stop and upto + counts[k] > start:
+                held.append((k, upto, counts[k]))
+            upto += counts[k]
+        inside = sum(c for _, _, c in held)
+        low, high, before = low + held[0][0] * width, min(high, low + (held[-1][0] + 1) * width - 1), held[0][1]
+        if inside == n:
+            break
+        n = inside
+    return df.where(F.col(key).between(low, high)).orderBy(key).offset(start - before).limit(stop - start)
+
+
 def row_ordinal(df: DataFrame, order_by: str, name: str = "ordinal", partitions: int | None = None) -> DataFrame:
     """Add ``name``: the number of rows whose ``order_by`` is smaller (ties broken arbitrarily but stably)."""
     spark = df.sparkSession

@@ -10,8 +10,11 @@ fixed number of statistics per column (extremes, medians), never rows.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -142,37 +145,53 @@ def _diff(a, b):
     return None if a is None or b is None else a - b
 
 
+def co_moments(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Sums over the rows where both columns of a pair are set: ``(i, j, n, a, b, aa, bb, ab)``, ``i <= j``.
+
+    Each task multiplies matrices of its rows and sends one small matrix. Values are
+    taken relative to one value of their column, so that the sums don't lose digits
+    to a large mean.
+    """
+    cols, k = list(columns), len(columns)
+    data = df.select(*(F.col(c).cast("double").alias(f"c{i}") for i, c in enumerate(cols)))
+    some = data.limit(1000).agg(*(F.avg(c).alias(c) for c in data.columns)).first()
+    shift = np.array([some[c] or 0.0 for c in data.columns])
+    i, j = np.triu_indices(k)
+
+    def sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros((6, k, k))
+        for batch in batches:
+            x = batch.to_numpy(float) - shift
+            there = ~np.isnan(x)
+            x, there = np.where(there, x, 0.0), there.astype(float)
+            total += [there.T @ there, x.T @ there, there.T @ x, (x * x).T @ there, there.T @ (x * x), x.T @ x]
+        yield pd.DataFrame({"i": i, "j": j, **{name: t[i, j] for name, t in zip(("n", "a", "b", "aa", "bb", "ab"), total)}})
+
+    found = data.mapInPandas(sums, "i int, j int, n double, a double, b double, aa double, bb double, ab double")
+    return found.groupBy("i", "j").agg(*(F.sum(c).alias(c) for c in ("n", "a", "b", "aa", "bb", "ab")))
+
+
 def pairwise_pearson(df: DataFrame, columns: Sequence[str], unordered: bool = False) -> DataFrame:
     """Sample Pearson correlation of each column pair over rows where both are non-null.
 
-    Every row is stacked into one ``(pair, a, b)`` row per column pair with
-    both values set, and one grouped aggregate keyed by the pair (a bounded
-    key, combined map-side) computes the row count, the population co-moment
-    and each side's variance. The correlation is their ratio; a pair whose
-    side is constant over its rows gets null, and the division is never
-    attempted then, so it is safe under ANSI mode. Rows:
+    The correlations follow from one pass that sums products (see ``co_moments``). A pair whose
+    side is constant over its rows gets null. Rows:
     ``col_a, col_b, rows, pearson``; both orders of a pair unless ``unordered``.
     """
     spark = df.sparkSession
     cols = list(columns)
-    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i:]]
-    stacked = df.select(F.explode(F.array(*[
-        F.struct(F.lit(k).alias("pair"), F.col(a).cast("double").alias("a"), F.col(b).cast("double").alias("b"))
-        for k, (a, b) in enumerate(pairs)
-    ])).alias("_p")).select("_p.*").where(F.col("a").isNotNull() & F.col("b").isNotNull())
-    stats = stacked.groupBy("pair").agg(
-        F.count(F.lit(1)).alias("n"), F.covar_pop("a", "b").alias("c"),
-        F.var_pop("a").alias("va"), F.var_pop("b").alias("vb"))
-    rows = [(k, a, b, a == b) for k, (a, b) in enumerate(pairs)]
+    rows = [(i, j, a, b) for i, a in enumerate(cols) for j, b in enumerate(cols) if i <= j]
     if not unordered:
-        rows += [(k, b, a, False) for k, (a, b) in enumerate(pairs) if a != b]
-    names = spark.createDataFrame(rows, "pair int, col_a string, col_b string, diagonal boolean")
-    defined = (F.col("n") >= 2) & (F.col("va") > 0) & (F.col("vb") > 0)
-    ratio = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col("c") / F.sqrt(F.col("va") * F.col("vb"))))
-    r = F.when(defined, F.when(F.col("diagonal"), F.lit(1.0)).otherwise(ratio))
-    return (F.broadcast(names).join(stats, "pair", "left")
-            .select("col_a", "col_b", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("rows"),
-                    r.cast("double").alias("pearson")))
+        rows += [(i, j, b, a) for i, j, a, b in rows if i < j]
+    names = spark.createDataFrame(rows, "i int, j int, col_a string, col_b string")
+    n = F.col("n")
+    va, vb = F.col("aa") - F.col("a") * F.col("a") / n, F.col("bb") - F.col("b") * F.col("b") / n
+    # What rounding leaves of a constant column's spread is far below this share of its squares.
+    defined = (n >= 2) & (va > F.col("aa") * 1e-13) & (vb > F.col("bb") * 1e-13)
+    ratio = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), (F.col("ab") - F.col("a") * F.col("b") / n) / F.sqrt(va * vb)))
+    r = F.when(defined, F.when(F.col("i") == F.col("j"), F.lit(1.0)).otherwise(ratio))
+    return (F.broadcast(names).join(co_moments(df, cols), ["i", "j"], "left")
+            .select("col_a", "col_b", F.coalesce(n, F.lit(0)).cast("long").alias("rows"), r.cast("double").alias("pearson")))
 
 
 def top_k_per_group(counts: DataFrame, group: str, order: Sequence[Column], k: int, rank: str = "rank",
@@ -331,6 +350,30 @@ def missing_patterns(df: DataFrame, columns: Sequence[str] | None = None) -> Dat
                     F.col("lines").cast("long")))
 
 
+def missing_correlations(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Pearson correlation of the null flags of each column pair, from the counted patterns alone.
+
+    Columns without nulls and columns of nulls only are left out. Rows: ``col_a, col_b,
+    both_missing, correlation``, in column order.
+    """
+    cols = list(columns or df.columns)
+    patterns = missing_patterns(df, cols).persist()
+    every = patterns.agg(F.sum("lines")).first()[0] or 0
+    nulls = {r["c"]: r["n"] for r in patterns.select(F.explode("pattern").alias("c"), "lines").groupBy("c").agg(F.sum("lines").alias("n")).collect()}
+    pairs = patterns.select(F.explode("pattern").alias("col_a"), "pattern", "lines").select("col_a", F.explode("pattern").alias("col_b"), "lines")
+    both = {(r["col_a"], r["col_b"]): r["n"] for r in pairs.groupBy("col_a", "col_b").agg(F.sum("lines").alias("n")).collect()}
+    patterns.unpersist()
+    some = [c for c in cols if 0 < nulls.get(c, 0) < every]
+    rows = []
+    for k, a in enumerate(some):
+        for b in some[k + 1:]:
+            n, m, shared = nulls[a], nulls[b], both.get((a, b), 0)
+            # Whole numbers up to the last step, so that equal and opposite flags give exactly 1 and -1.
+            top, square = every * shared - n * m, n * (every - n) * m * (every - m)
+            rows.append((a, b, shared, float(np.sign(top)) if top * top == square else top / math.sqrt(square)))
+    return df.sparkSession.createDataFrame(rows, "col_a string, col_b string, both_missing bigint, correlation double")
+
+
 def binned_pairs(df: DataFrame, x: str, y: str, bins: int = 10, names: tuple[str, str] | None = None) -> DataFrame:
     """Counts of occupied cells of a two-way equal-width grid over rows where both columns are set."""
     both = df.where(F.col(x).isNotNull() & F.col(y).isNotNull()).select(x, y)

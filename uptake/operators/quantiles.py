@@ -1,215 +1,76 @@
-"""Exact order statistics and interpolated quantiles without a single-task buffer.
+"""Exact order statistics and interpolated quantiles from one range partitioning.
 
 ``percentile`` keeps every distinct value of a group in one aggregation buffer,
-which does not survive a column with billions of distinct values. Here each
-wanted rank is found exactly in a few distributed passes:
-
-1. ``percentile_approx`` (a mergeable sketch with rank error n/accuracy) gives a
-   bracket ``[lo, hi]`` around the wanted rank;
-2. one aggregate counts the rows below and inside every bracket;
-3. when a bracket holds few rows its values are collected (grouped by value) and
-   the exact rank is read off; otherwise the search recurses inside the bracket,
-   each level shrinking it by about ``accuracy / 4``.
-
-Only brackets, never whole columns, reach the driver. The result is exact:
-if a sketch bound were ever violated the counts expose it and the bracket is
-widened.
+which does not survive a column with billions of distinct values. Here equal
+values are counted first, so a value of very many rows is one row from then on. The counts are
+dealt into ranges of values and summed by range. The sums, one for each range
+and group, tell in which range every wanted rank lies, and only those ranges are
+read again. The driver gets the sums and the wanted values, never a column.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Hashable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Hashable, Iterable, Mapping, Sequence
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-DEFAULT_ACCURACY = 10_000
-MAX_BRACKET_ROWS = 50_000
-MAX_TARGETS = 10_000
-MAX_LEVELS = 8
-
-
-class _Target:
-    __slots__ = ("tid", "group", "rank", "lo", "hi", "below", "n")
-
-    def __init__(self, tid, group, rank, n):
-        self.tid, self.group, self.rank, self.n = tid, group, rank, n
-        self.lo = self.hi = None
-        self.below = 0
-
+from uptake.saved import write_table
 
-def _prepared(df: DataFrame, value: str, by: str | None, tiebreak: str | None) -> DataFrame:
-    cols = [(F.col(by) if by else F.lit(0)).alias("_g"), F.col(value).alias("_v")]
-    if tiebreak:
-        cols.append(F.col(tiebreak).alias("_t"))
-    return df.select(*cols).where(F.col("_v").isNotNull())
 
+def range_totals(df: DataFrame, group: str, order: str, sums: Sequence[str]) -> tuple[DataFrame, list]:
+    """Deal rows into ranges by group and order; the rows with their ``_range``, and the sums of each range and group.
 
-def _bracket_frame(spark, targets: Sequence[_Target], vtype) -> DataFrame:
-    from pyspark.sql import types as T
-
+    The sums come as driver rows in ascending order, at most one for each range and one for each group.
+    """
+    spark = df.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(parts, group, order).withColumn("_range", F.spark_partition_id())
+    ranged = spark.read.parquet(write_table(ranged, "ranges"))
+    totals = ranged.groupBy("_range", group).agg(*(F.sum(c).alias(c) for c in sums)).collect()
+    return ranged, sorted(totals, key=lambda r: r["_range"])
+
+
+def _values_at(df: DataFrame, value: str, by: str | None, ranks_of: Callable[[Hashable, int], Iterable[int]]):
+    """Rows with a value per group, and the values at the 0-based ranks that ``ranks_of(group, rows)`` names."""
+    data = df.select((F.col(by) if by else F.lit(0)).alias("_g"), F.col(value).alias("_v"))
+    counts = data.groupBy("_g", "_v").agg(F.count("_v").alias("_n"))
+    ranged, totals = range_totals(counts, "_g", "_v", ["_n"])
+    sizes: dict[Hashable, int] = {}
+    for row in totals:
+        sizes[row["_g"]] = sizes.get(row["_g"], 0) + row["_n"]
+    goals, before = [], dict.fromkeys(sizes, 0)
+    wanted = {g: sorted(set(ranks_of(g, n))) for g, n in sizes.items()}
+    for row in totals:
+        group, start = row["_g"], before[row["_g"]]
+        before[group] = start + row["_n"]
+        goals += [(row["_range"], group, r - start, r) for r in wanted[group] if start <= r < before[group]]
+    if not goals:
+        return sizes, {}
     schema = T.StructType([
-        T.StructField("_tid", T.LongType()),
-        T.StructField("_bg", T.StringType()),
-        T.StructField("_lo", vtype),
-        T.StructField("_hi", vtype),
-    ])
-    rows = [(t.tid, str(t.group), t.lo, t.hi) for t in targets]
-    return F.broadcast(spark.createDataFrame(rows, schema))
-
-
-def _in_bracket(lo, hi):
-    v = F.col("_v")
-    return (lo.isNull() | (v >= lo)) & (hi.isNull() | (v <= hi))
-
-
-def _margins(fraction: float, n: int, accuracy: int) -> tuple[float, float]:
-    m = 2.0 / accuracy + 2.0 / max(n, 1)
-    return max(0.0, fraction - m), min(1.0, fraction + m)
-
-
-def _approx_pass(data: DataFrame, targets: list[_Target], accuracy: int, level0: bool):
-    """Set lo/hi of each target from sketch quantiles of its current bracket."""
-    fractions: dict[int, tuple[float, float]] = {}
-    for t in targets:
-        f = 0.0 if t.n <= 1 else (t.rank - t.below) / (t.n - 1)
-        fractions[t.tid] = _margins(min(max(f, 0.0), 1.0), t.n, accuracy)
-    grid = sorted({x for pair in fractions.values() for x in pair})
-    if level0:
-        rows = data.groupBy("_g").agg(F.percentile_approx("_v", grid, accuracy).alias("_q")).collect()
-        by_group = {r["_g"]: r["_q"] for r in rows}
-        lookup = {t.tid: by_group.get(t.group) for t in targets}
-    else:
-        br = _bracket_frame(data.sparkSession, targets, data.schema["_v"].dataType)
-        joined = data.withColumn("_bg", F.col("_g").cast("string")).join(br, "_bg").where(
-            _in_bracket(F.col("_lo"), F.col("_hi")))
-        rows = joined.groupBy("_tid").agg(F.percentile_approx("_v", grid, accuracy).alias("_q")).collect()
-        lookup = {r["_tid"]: r["_q"] for r in rows}
-    pos = {x: i for i, x in enumerate(grid)}
-    for t in targets:
-        q = lookup.get(t.tid)
-        if q is None:
-            continue
-        lo_f, hi_f = fractions[t.tid]
-        t.lo, t.hi = q[pos[lo_f]], q[pos[hi_f]]
-
-
-def _count_pass(data: DataFrame, targets: list[_Target]) -> dict[int, tuple[int, int]]:
-    br = _bracket_frame(data.sparkSession, targets, data.schema["_v"].dataType)
-    joined = data.withColumn("_bg", F.col("_g").cast("string")).join(br, "_bg")
-    v, lo = F.col("_v"), F.col("_lo")
-    rows = joined.groupBy("_tid").agg(
-        F.count_if(lo.isNotNull() & (v < lo)).alias("below"),
-        F.count_if(_in_bracket(lo, F.col("_hi"))).alias("inside"),
-    ).collect()
-    return {r["_tid"]: (r["below"], r["inside"]) for r in rows}
-
-
-def _collect_pass(data: DataFrame, targets: list[_Target], tiebreak: bool) -> dict[int, list]:
-    br = _bracket_frame(data.sparkSession, targets, data.schema["_v"].dataType)
-    joined = data.withColumn("_bg", F.col("_g").cast("string")).join(br, "_bg").where(
-        _in_bracket(F.col("_lo"), F.col("_hi")))
-    out: dict[int, list] = {t.tid: [] for t in targets}
-    if tiebreak:
-        for r in joined.select("_tid", "_v", "_t").collect():
-            out[r["_tid"]].append(((r["_v"], r["_t"]), 1))
-    else:
-        for r in joined.groupBy("_tid", "_v").count().collect():
-            out[r["_tid"]].append((r["_v"], r["count"]))
-    return out
-
-
-def _end_pass(data: DataFrame, targets: list[_Target]) -> dict[int, object]:
-    """Rows at both ends of each bracket, and the next values inside it."""
-    br = _bracket_frame(data.sparkSession, targets, data.schema["_v"].dataType)
-    joined = data.withColumn("_bg", F.col("_g").cast("string")).join(br, "_bg").where(_in_bracket(F.col("_lo"), F.col("_hi")))
-    v, lo, hi = F.col("_v"), F.col("_lo"), F.col("_hi")
-    return {r["_tid"]: r for r in joined.groupBy("_tid").agg(
-        F.count_if(v == lo).alias("at_lo"), F.count_if(v == hi).alias("at_hi"),
-        F.min(F.when(v > lo, v)).alias("next_lo"), F.max(F.when(v < hi, v)).alias("next_hi")).collect()}
+        T.StructField("_range", T.IntegerType()), T.StructField("_g", ranged.schema["_g"].dataType),
+        T.StructField("_at", T.LongType()), T.StructField("_rank", T.LongType())])
+    table = F.broadcast(df.sparkSession.createDataFrame(goals, schema))
+    upto = F.sum("_n").over(Window.partitionBy("_range", "_g").orderBy("_v"))
+    near = ranged.where(F.col("_range").isin(sorted({g[0] for g in goals}))).select("_range", "_g", "_v", "_n", upto.alias("_upto"))
+    hits = near.join(table, ["_range", "_g"]).where("_at < _upto and _at >= _upto - _n").select("_g", "_rank", "_v")
+    return sizes, {(r["_g"], r["_rank"]): r["_v"] for r in hits.collect()}
 
 
 def order_statistics(
-    df: DataFrame,
-    value: str,
-    wanted: Mapping[Hashable, tuple[int, Iterable[int]]],
-    by: str | None = None,
-    tiebreak: str | None = None,
-    accuracy: int = DEFAULT_ACCURACY,
-    max_bracket: int = MAX_BRACKET_ROWS,
+    df: DataFrame, value: str, wanted: Mapping[Hashable, tuple[int, Iterable[int]]], by: str | None = None,
 ) -> dict[tuple[Hashable, int], object]:
     """Exact values at 0-based ranks among the non-null ``value`` of each group.
 
     ``wanted`` maps each group key (the value of ``by``, or 0 without ``by``) to
-    ``(n, ranks)`` where ``n`` is the group's non-null count. Rows are ordered by
-    ``value`` and, when given, by ``tiebreak``; with a tiebreak each result is the
-    pair ``(value, tiebreak)``.
+    ``(n, ranks)`` where ``n`` is the group's non-null count.
     """
-    data = _prepared(df, value, by, tiebreak)
-    targets: list[_Target] = []
     for group, (n, ranks) in wanted.items():
-        for r in sorted(set(ranks)):
-            if not 0 <= r < n:
-                raise ValueError(f"rank {r} outside 0..{n - 1} for group {group!r}")
-            targets.append(_Target(len(targets), group, r, n))
-    if len(targets) > MAX_TARGETS:
-        raise ValueError(f"at most {MAX_TARGETS} ranks per call")
-    result: dict[tuple[Hashable, int], object] = {}
-    pending = targets
-    level = 0
-    while pending:
-        if level > MAX_LEVELS:
-            raise RuntimeError("order statistic search did not converge")
-        previous = {t.tid: (t.lo, t.hi, t.below, t.n) for t in pending}
-        _approx_pass(data, pending, accuracy, level0=(level == 0))
-        counts = _count_pass(data, pending)
-        small: list[_Target] = []
-        deeper: list[_Target] = []
-        for t in pending:
-            below, inside = counts.get(t.tid, (0, 0))
-            if not (below <= t.rank < below + inside):
-                # A sketch bound failed: fall back to the previous bracket.
-                t.lo, t.hi, t.below, t.n = previous[t.tid]
-                below, inside = t.below, t.n
-            t.below, t.n = below, inside
-            if tiebreak is None and t.lo is not None and t.lo == t.hi:
-                result[(t.group, t.rank)] = t.lo
-            elif inside <= max_bracket:
-                small.append(t)
-            else:
-                deeper.append(t)
-        if tiebreak is None and (closed := [t for t in deeper if t.lo is not None and t.hi is not None]):
-            # Settle ranks that fall on an end, and search only between the ends.
-            ends = _end_pass(data, closed)
-            for t in closed:
-                e = ends[t.tid]
-                if t.rank < t.below + e["at_lo"]:
-                    result[(t.group, t.rank)] = t.lo
-                elif t.rank >= t.below + t.n - e["at_hi"]:
-                    result[(t.group, t.rank)] = t.hi
-                else:
-                    t.below, t.n = t.below + e["at_lo"], t.n - e["at_lo"] - e["at_hi"]
-                    t.lo, t.hi = e["next_lo"], e["next_hi"]
-            deeper = [t for t in deeper if (t.group, t.rank) not in result]
-        elif [t for t in deeper if (t.lo, t.hi, t.below, t.n) == previous[t.tid] and level > 0]:
-            raise RuntimeError("order statistic bracket did not shrink")
-        if small:
-            values = _collect_pass(data, small, tiebreak is not None)
-            for t in small:
-                items = sorted(values[t.tid], key=lambda kv: kv[0])
-                pos = t.below
-                for v, c in items:
-                    if pos + c > t.rank:
-                        result[(t.group, t.rank)] = v
-                        break
-                    pos += c
-                else:
-                    raise RuntimeError("rank not found in its bracket")
-        pending = deeper
-        level += 1
-    return result
+        if outside := [r for r in ranks if not 0 <= r < n]:
+            raise ValueError(f"rank {outside[0]} outside 0..{n - 1} for group {group!r}")
+    return _values_at(df, value, by, lambda group, n: wanted.get(group, (n, ()))[1])[1]
 
 
 def interpolation_ranks(n: int, p: float) -> tuple[int, int, float]:
@@ -220,48 +81,22 @@ def interpolation_ranks(n: int, p: float) -> tuple[int, int, float]:
     return lo, hi, h - lo
 
 
-def quantiles(
-    df: DataFrame,
-    value: str,
-    probs: Sequence[float],
-    by: str | None = None,
-    accuracy: int = DEFAULT_ACCURACY,
-) -> dict[Hashable, dict[float, float | None]]:
+def quantiles(df: DataFrame, value: str, probs: Sequence[float], by: str | None = None) -> dict[Hashable, dict[float, float | None]]:
     """Exact linearly interpolated quantiles of ``value`` per group (nulls skipped).
 
     Returns ``{group: {p: value}}``; a group with no values gives None for every p.
     Without ``by`` the single group key is 0. Groups are those with at least one row.
     """
-    # The search makes several passes; they share one persisted two-column
-    # projection instead of re-reading and re-deriving the source each time.
-    data = (df.select((F.col(by) if by else F.lit(0)).alias("_g"), F.col(value).cast("double").alias("_qv"))
-            .persist(StorageLevel.MEMORY_AND_DISK))
-    try:
-        return _quantiles_of(data, probs, accuracy)
-    finally:
-        data.unpersist()
-
-
-def _quantiles_of(data: DataFrame, probs: Sequence[float], accuracy: int) -> dict[Hashable, dict[float, float | None]]:
-    counts = {r["_g"]: r["n"] for r in data.groupBy("_g").agg(F.count("_qv").alias("n")).collect()}
-    wanted = {}
-    for g, n in counts.items():
-        if n:
-            ranks = set()
-            for p in probs:
-                lo, hi, _ = interpolation_ranks(n, p)
-                ranks.update((lo, hi))
-            wanted[g] = (n, ranks)
-    stats = order_statistics(data, "_qv", wanted, by="_g", accuracy=accuracy) if wanted else {}
-    out: dict[Hashable, dict[float, float | None]] = {}
-    for g, n in counts.items():
-        out[g] = {}
-        for p in probs:
-            if not n:
-                out[g][p] = None
-                continue
+    def ranks(group: Hashable, n: int) -> list[int]:
+        return [r for p in probs for r in interpolation_ranks(n, p)[:2]] if n else []
+
+    data = df.select(*([by] if by else []), F.col(value).cast("double").alias("_qv"))
+    sizes, found = _values_at(data, "_qv", by, ranks)
+    out: dict[Hashable, dict[float, float | None]] = {g: dict.fromkeys(probs) for g in sizes}
+    for g, n in sizes.items():
+        for p in probs if n else ():
             lo, hi, w = interpolation_ranks(n, p)
-            a, b = stats[(g, lo)], stats[(g, hi)]
+            a, b = found[g, lo], found[g, hi]
             out[g][p] = a + w * (b - a) if w else a
     return out
 

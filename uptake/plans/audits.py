@@ -23,7 +23,7 @@ from uptake.functions import (
     parse_iso_date,
 )
 from uptake.operators import aggregates as A
-from uptake.operators.ordinal import row_ordinal
+from uptake.operators.ordinal import row_ordinal, rows_between
 from uptake.plans.prepare import distinct_contacts, positional_join
 from uptake.sources.rules import load_education_levels
 from uptake.sources.tables import campaign, mortgage
@@ -235,9 +235,7 @@ def slice_lines(spark: SparkSession, root: str, rows: tuple[int, int] = (100, 11
     """Mortgage lines at positions ``rows`` (half-open) and the columns at positions ``cols``."""
     homes = mortgage(spark, root)
     picked = [c for c in homes.columns[cols[0]:cols[1]] if c != P.KEY]
-    positioned = row_ordinal(homes.select(P.KEY, *picked), P.KEY)
-    return (positioned.where((F.col("ordinal") >= rows[0]) & (F.col("ordinal") < rows[1]))
-            .select(P.KEY, *picked))
+    return rows_between(homes.select(P.KEY, *picked), P.KEY, *rows)
 
 
 def mortgage_names(df: DataFrame, full_name: str = "full_name") -> DataFrame:

@@ -30,10 +30,12 @@ from uptake.functions import (
     strip_digits,
     total_months,
 )
+from uptake.operators.aggregates import stack_columns
 from uptake.operators.quantiles import quantile
 from uptake.plans.prepare import align_lines, cap_above, distinct_contacts, salary_column
 from uptake.plans.salary import kept_values
-from uptake.sources.rules import load_education_levels, load_rule_sets
+from uptake.saved import write_table
+from uptake.sources.rules import collect_bounded, load_education_levels, load_rule_sets
 from uptake.sources.tables import mortgage
 
 TARGET = "target"
@@ -41,6 +43,13 @@ TARGET = "target"
 # carries the same order), raw education and country, and the raw label.
 EXPLORE_DROPPED_LATE = ("education_order", "education", "native_country", P.LABEL)
 MAX_DUMMY_LEVELS = 1000
+DUMMY_NUMBERS = (
+    "age", "occupation_level", "education_num", "familiarity_FB", "view_FB", "interested_insurance", "has_married", "hours_per_week",
+    "capital_gain", "capital_loss", "demographic_characteristic", "annual_salary", "total_months_with_employer",
+)
+DUMMY_TEXTS = (
+    "marital_status", "job_title_top_10", "company_email_address", "town_adj", "paye_adj", "salary_band_text_adj", "workclass_adj",
+)
 
 
 def bucket(df: DataFrame, column: str, k: int, filler: str, value: str | None = None) -> Column:
@@ -125,3 +134,28 @@ def dummy_columns(df: DataFrame, columns: Sequence[str] | None = None, keep: Seq
         for level in sorted(r[0] for r in levels):
             out.append(F.coalesce((F.col(c) == F.lit(level)).cast("int"), F.lit(0)).alias(f"{c}_{level}"))
     return df.select(*out)
+
+
+def dummy_list(df: DataFrame, numbers: Sequence[str], texts: Sequence[str], name: str = "features") -> tuple[DataFrame, list[str]]:
+    """Add one array: the numbers, then a 0/1 indicator for each level of each text column; and the names of its items.
+
+    All levels come from one aggregate, in binary order; each row's indicators are the levels compared with its value.
+    """
+    found = stack_columns(df, texts).where(F.col("value").isNotNull()).distinct()
+    rows = collect_bounded(found, MAX_DUMMY_LEVELS * len(texts), "the levels of the text columns")
+    levels = {c: sorted((r["value"] for r in rows if r["column"] == c), key=str.encode) for c in texts}
+
+    def indicators(c: str) -> Column:
+        every = F.array(*map(F.lit, levels[c])).cast("array<string>")
+        return F.transform(every, lambda level: F.coalesce((level == F.col(c)).cast("double"), F.lit(0.0)))
+
+    items = F.concat(F.array(*(F.col(c).cast("double") for c in numbers)), *(indicators(c) for c in texts))
+    return df.withColumn(name, items), [*numbers, *(f"{c}_{level}" for c in texts for level in levels[c])]
+
+
+def dummy_features(spark: SparkSession, root: str) -> DataFrame:
+    """The dummy-coded model input of the exploration table; the names of its items are written beside it."""
+    table = spark.read.parquet(write_table(explore_features(spark, root), "explored"))
+    coded, names = dummy_list(table, DUMMY_NUMBERS, DUMMY_TEXTS)
+    write_table(spark.createDataFrame(list(enumerate(names)), "position int, feature string").coalesce(1), "dummy-names")
+    return coded.select(P.KEY, TARGET, "features")

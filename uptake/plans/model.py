@@ -259,7 +259,7 @@ def train(spark: SparkSession, root: str, name: str = "decision_tree", any_versi
         segments(spark, model.stages[-1].toDebugString, names, model.transform(training), "_leaf", P.LABEL) \
             .write.parquet(f"{path}_segments")
     validation.orderBy(P.KEY).limit(2).drop(SPLIT).write.parquet(f"{path}_input_example")
-    return saved.keep(name, {"path": path, "salary_cap": prepare_tables(spark, root).salary_cap})
+    return saved.keep(name, {"path": path, "salary_cap": prepare_tables(spark, root).salary_cap, "splits": split_path(spark, root)})
 
 
 def train_models(spark: SparkSession, root: str) -> DataFrame:
@@ -368,14 +368,15 @@ def resume_from_saved(spark: SparkSession, root: str, steps: Iterable[str] = ("t
     declared keys and features can be scored; a missing one is an error that names it.
     """
     saved, checked = SavedWork(spark, root), "checked-{}-{}".format(*row_bounds(spark))
-    if any(saved.find(step, any_version=True) is None for step in ("decision_tree", "splits", checked)):
+    if any(saved.find(step, any_version=True) is None for step in ("decision_tree", checked)):
         run_application(spark, root)
         if saved.find("decision_tree", any_version=True) is None:
             raise ValueError("the prepared table failed its checks (see validate_prepared), so no model is saved")
     loaded = PipelineModel.load(model or saved.find("decision_tree", any_version=True)["path"])
     metrics = None
     if "test_model" in steps:
-        test = spark.read.parquet(saved.find("splits", any_version=True)["path"]).where(F.col(SPLIT) == "test")
+        # The test rows of the split that the saved tree was trained on, whatever was split since.
+        test = spark.read.parquet(saved.find("decision_tree", any_version=True)["splits"]).where(F.col(SPLIT) == "test")
         found = M.binary_metrics(predict(loaded, test, [P.LABEL]), P.LABEL, "predict")
         metrics = spark.read.parquet(write_table(found.select("accuracy", "precision", "recall", "f1", "f2"), "test_metrics"))
     if "inference" not in steps:

@@ -130,6 +130,11 @@ def missing_patterns(spark: SparkSession, root: str) -> DataFrame:
     return R.missing_patterns(positional_join(spark, root))
 
 
+def missing_correlation(spark: SparkSession, root: str) -> DataFrame:
+    """Which columns of the aligned exports tend to be missing together, or in turn."""
+    return R.missing_correlations(positional_join(spark, root))
+
+
 def pair_density(spark: SparkSession, root: str, bins: int = 10) -> DataFrame:
     """Occupied cells of a 10 x 10 equal-width grid of age against weekly hours."""
     return R.binned_pairs(positional_join(spark, root), "age", "hours_per_week", bins, ("age_bin", "hours_bin"))

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from uptake import presets as P
-from uptake.plans.prepare import prepare_features
+from uptake.operators.distance import group_distances
+from uptake.plans.prepare import prepare_features, prepare_remainder
 from uptake.sources.rules import load_feature_spec
 
 #: Stands for every value of a column that a segment ignores.
@@ -33,3 +34,12 @@ def segment_report(rows: DataFrame, columns: list[str], label: str) -> DataFrame
 def response_report(spark: SparkSession, root: str) -> DataFrame:
     """Who was contacted and who opened an account, by every combination of the categorical features."""
     return segment_report(prepare_features(spark, root), load_feature_spec(spark, root).categorical, P.LABEL)
+
+
+def compare_contacted(spark: SparkSession, root: str) -> DataFrame:
+    """Whether the contacted customers are a fair sample: each feature's distribution among them and among the rest."""
+    spec = load_feature_spec(spark, root)
+    everyone = prepare_features(spark, root).unionByName(prepare_remainder(spark, root))
+    found = group_distances(everyone, F.col(P.LABEL).isNotNull(), spec.numeric, spec.categorical)
+    return found.select("feature", "kind", F.col("first_values").alias("contacted_values"), "rest_values",
+                        F.col("first_missing").alias("contacted_missing"), "rest_missing", "distance")

@@ -207,5 +207,5 @@ def describe_numeric(spark: SparkSession, root: str) -> DataFrame:
     q = spark.createDataFrame(
         [(c, quarts[c][0.25], quarts[c][0.5], quarts[c][0.75]) for c in cols],
         "column string, q25 double, q50 double, q75 double")
-    return moments.join(F.broadcast(q), "column").select(
+    return A.for_every_column(moments, cols, "count").join(F.broadcast(q), "column").select(
         "column", "count", "mean", "std", "min", "q25", "q50", "q75", "max")

@@ -15,9 +15,11 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from uptake.session import job_folder, scratch_folder
+from uptake.session import job_folder, write_table
 from uptake.sources.tables import table_path
 
+__all__ = ["SavedWork", "input_version", "write_table"]
+
 INPUTS = ("campaign_contacts", "mortgage_holders", "education_levels", "recode_rules", "feature_spec")
 ENTRY = "at timestamp, version string, value string"
 
@@ -57,10 +59,3 @@ class SavedWork:
             F.current_timestamp().alias("at"), F.lit(self.version).alias("version"), F.lit(json.dumps(value)).alias("value"))
         entry.coalesce(1).write.parquet(f"{self.home}/{step}/{uuid.uuid4().hex}")
         return value
-
-
-def write_table(df: DataFrame, job: str, *partition: str) -> str:
-    """Write a table to a fresh shared folder; its path."""
-    path = scratch_folder(df.sparkSession, job)
-    df.write.partitionBy(*partition).parquet(path)
-    return path

@@ -6,10 +6,12 @@ never infer types again.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from uptake.session import write_table
+
 L, S, I = T.LongType(), T.StringType(), T.IntegerType()
 
 
@@ -74,23 +76,26 @@ def mortgage(spark: SparkSession, root: str) -> DataFrame:
 # reader convention); a field equal to one of them is read as null.
 MISSING_TOKENS = (
     "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
-    "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
+    "<NA>", "N/A", "NA", "NULL", "NaN", "n/a", "nan", "null",
 )
 
 
-def read_export_csv(spark: SparkSession, path: str, name: str, missing: tuple[str, ...] = MISSING_TOKENS) -> DataFrame:
+def read_export_csv(spark: SparkSession, path: str, name: str, missing: tuple[str, ...] = MISSING_TOKENS,
+                    without: tuple[str, ...] = (), extra: tuple[Column, ...] = ()) -> DataFrame:
     """Read a CSV export with a header row into the declared schema of table ``name``.
 
     Every field is read as text first, the missing-value tokens become null,
     and each column is then cast to its declared type; text that does not
-    parse as that type becomes null rather than failing the job.
+    parse as that type becomes null rather than failing the job. ``without`` names declared
+    columns that the export lacks; ``extra`` columns of the scan are put in front. Fields may hold line
+    breaks, so a file is read by one task: large exports come in several files.
     """
-    schema = SCHEMAS[name]
+    schema = T.StructType([f for f in SCHEMAS[name].fields if f.name not in without])
     raw = (spark.read.option("header", True).option("escape", '"').option("mode", "PERMISSIVE").option("multiLine", True)
            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
     if [c.lower() for c in raw.columns] != [f.name.lower() for f in schema.fields]:
         raise ValueError(f"{path}: columns {raw.columns} do not match the declared columns of {name}")
-    out = []
+    out = list(extra)
     for source, field in zip(raw.columns, schema.fields):
         text = F.col(f"`{source}`")
         cleaned = F.when(text.isin(*missing) | text.isNull(), F.lit(None)).otherwise(text)
@@ -98,6 +103,25 @@ def read_export_csv(spark: SparkSession, path: str, name: str, missing: tuple[st
     return raw.select(*out)
 
 
+def read_positioned_csv(spark: SparkSession, path: str, name: str, position: str) -> DataFrame:
+    """Read a CSV export that lacks its line numbers; ``position`` counts its rows from 0 across the files, by file name.
+
+    The rows are written once with their file and their order within it. The driver
+    gets one count for each file, from which the files' first positions follow.
+    """
+    place = (F.col("_metadata.file_path").alias("_file"), F.monotonically_increasing_id().alias("_id"))
+    rows = read_export_csv(spark, path, name, without=(position,), extra=place)
+    rows = spark.read.schema(rows.schema).parquet(write_table(rows, f"positioned-{name}"))
+    files = rows.groupBy("_file").agg(F.count("*").alias("n"), F.min("_id").alias("first")).orderBy("_file").collect()
+    starts, before = [], 0
+    for file in files:
+        starts.append((file["_file"], before - file["first"]))
+        before += file["n"]
+    table = spark.createDataFrame(starts, "_file string, _start long")
+    counted = rows.join(F.broadcast(table), "_file").withColumn(position, F.col("_id") + F.col("_start"))
+    return counted.select(position, *(c for c in rows.columns if c not in ("_file", "_id")))
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """Write a table as CSV with a header row, replacing what was there; nulls as empty fields, quotes doubled.
 
