@@ -26,9 +26,9 @@ from uptake.llm.components import written
 #: Bytes of the strings whose hashes make a window's key.
 KEY_BYTES = 24
 #: Windows of a piece at most, and bytes of text that are hashed or sorted together.
-PIECE_WINDOWS, BLOCK_BYTES = 64, 4_000_000
+PIECE_WINDOWS, BLOCK_BYTES = 64, 2_000_000
 #: Keys, and pieces of text, that a task gathers before it deals them out.
-DEALT_KEYS, DEALT_PIECES = 2_000_000, 300_000
+DEALT_KEYS, DEALT_PIECES = 1_000_000, 150_000
 #: Texts with one key from which its windows go by themselves, each by its own hash.
 CROWDED = 100_000
 #: Bits of a text's hash that stand for it, and of a key within its bucket.
