@@ -6,7 +6,10 @@ from itertools import combinations
 
 import pytest
 
+from uptake.operators.features import fit_feature_plan
+from uptake.operators.trees import leaf_contributions, leaf_statistics
 from uptake.plans import decisions, keys
+from uptake.plans.model import fit_model, predict, tree_estimator
 
 
 def test_contact_order_and_expected_accounts(spark):
@@ -28,6 +31,40 @@ def test_group_rates(spark):
     assert tuple(found["b"])[2:] == (0, 0, None, None, 0, None, None) and found[None]["selection_rate"] == 0.0
 
 
+def test_contributions_follow_the_path():
+    tree = """DecisionTreeClassificationModel: uid=t, depth=2, numNodes=5
+  If (feature 0 <= 3.5)
+   If (feature 2 in {0.0})
+    Predict: 0.0
+   Else (feature 2 not in {0.0})
+    Predict: 1.0
+  Else (feature 0 > 3.5)
+   Predict: 1.0
+"""
+    found = {(leaf, c): rest for leaf, c, *rest in leaf_contributions(tree, ["age", "town", "town"], {0: (4, 0), 1: (4, 2), 2: (2, 2)})}
+    assert found == {
+        (0, "age"): pytest.approx([0.25 - 0.4, 0.4, 0.0]), (0, "town"): pytest.approx([-0.25, 0.4, 0.0]),
+        (1, "age"): pytest.approx([0.25 - 0.4, 0.4, 0.5]), (1, "town"): pytest.approx([0.25, 0.4, 0.5]), (2, "age"): pytest.approx([0.6, 0.4, 1.0])}
+    assert leaf_contributions("Tree of one leaf\n  Predict: 0.0\n", [], {0: (3, 1)}) == []
+
+
+def test_contributions_add_up_to_the_probability(spark):
+    rng = random.Random(4)
+    rows = [(i, rng.choice([None, *range(20)]), rng.choice([None, "x", "y", "it's"])) for i in range(400)]
+    rows = [(i, a, b, int(rng.random() < (0.8 if b == "x" or (a or 0) > 14 else 0.2))) for i, a, b in rows]
+    table = spark.createDataFrame(rows, "id long, age long, town string, created_account int")
+    model = fit_model(table, fit_feature_plan(table, ["age"], ["town"]), tree_estimator())
+    found = decisions.explained(model, leaf_statistics(model.transform(table), "_leaf", "created_account"), table, "id").collect()
+    scores = {r["id"]: r["probability"] for r in predict(model, table, ["id"]).collect()}
+    base = sum(y for *_, y in rows) / len(rows)
+    moved = Counter()
+    for r in found:
+        assert r["feature"] in ("age", "town") and r["baseline"] == base and r["probability"] == pytest.approx(scores[r["id"]])
+        moved[r["id"]] += r["contribution"]
+    assert len(found) == len({(r["id"], r["feature"]) for r in found}) and set(moved) == set(scores)
+    assert all(base + moved[i] == pytest.approx(p) for i, p in scores.items())
+
+
 @pytest.mark.parametrize("n", [0, 1, 200])
 def test_keys_match_counting_every_combination(spark, n):
     rng = random.Random(n)

@@ -221,21 +221,26 @@ def predict(model: PipelineModel, rows: DataFrame, keep: Iterable[str]) -> DataF
     return out.select(*keep, p1.alias("probability"), F.when(p1 > 0.5, 1).otherwise(0).alias("predict"))
 
 
-def feature_names(model: PipelineModel) -> list[str]:
-    """Encoded feature names from a fitted pipeline: numeric names, then column_level per indicator."""
+def encoded_features(model: PipelineModel) -> list[tuple[str, str]]:
+    """Source column and name of each encoded feature of a fitted pipeline: numeric columns, then column_level per indicator."""
     assembler = next(s for s in model.stages if isinstance(s, VectorAssembler))
     levels = {
         s.getInputCol().removesuffix("__filled"): s.labelsArray[0]
         for s in model.stages if isinstance(s, StringIndexerModel)
     }
-    names = []
+    found = []
     for col in assembler.getInputCols():
         if col.endswith("__filled"):
-            names.append(col.removesuffix("__filled"))
+            found.append((col.removesuffix("__filled"),) * 2)
         else:
             base = col.removesuffix("__onehot")
-            names += [f"{base}_{level}" for level in levels.get(base, [])]
-    return names
+            found += [(base, f"{base}_{level}") for level in levels.get(base, [])]
+    return found
+
+
+def feature_names(model: PipelineModel) -> list[str]:
+    """Encoded feature names of a fitted pipeline."""
+    return [name for _, name in encoded_features(model)]
 
 
 def train(spark: SparkSession, root: str, name: str = "decision_tree", any_version: bool = False) -> dict:
