@@ -5,7 +5,9 @@ neighbours to its smallest one, then every node hands all its smaller
 neighbours to the smallest. Both keep components intact and turn each of them
 into a star around its smallest node in a logarithmic number of passes. Each
 pass writes its edges to the shared checkpoint folder, so a lost executor costs
-one pass at most and no plan grows with the number of passes.
+one pass at most and no plan grows with the number of passes. Nodes with very
+many edges, such as the smallest of a large group, are joined apart, so that their
+edges stay spread over all tasks.
 """
 
 from __future__ import annotations
@@ -47,15 +49,32 @@ def bounded_sample(rows: DataFrame, key: str, most: int) -> DataFrame:
     return rows.where(order <= F.lit(last)).limit(most)
 
 
-def _to_smallest_all(edges: DataFrame) -> DataFrame:
+#: Values that the sketch of frequent nodes tracks, and most nodes that are joined apart.
+TRACKED, MOST_HUBS = 10_000, 1_000
+
+
+def _frequent(counts: list | None, edges: int, parts: int) -> list[int]:
+    """Nodes with more edges than a task's even share; a wrong estimate changes no result."""
+    return [x["item"] for x in counts or [] if x["count"] * parts > edges]
+
+
+def _with_smallest(edges: DataFrame, smallest: DataFrame, hubs: list[int]) -> DataFrame:
+    """``edges`` with ``m``, the smallest neighbour of ``a``; the few hubs' are broadcast."""
+    if not hubs:
+        return edges.join(smallest, "a")
+    hub = F.col("a").isin(hubs)
+    return edges.where(hub).join(F.broadcast(smallest.where(hub)), "a").union(edges.where(~hub).join(smallest.where(~hub), "a"))
+
+
+def _to_smallest_all(edges: DataFrame, hubs: list[int]) -> DataFrame:
     both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
     smallest = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-    return both.where("b > a").join(smallest, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+    return _with_smallest(both.where("b > a"), smallest, hubs).select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
 
 
-def _to_smallest_below(edges: DataFrame) -> DataFrame:
+def _to_smallest_below(edges: DataFrame, hubs: list[int]) -> DataFrame:
     smallest = edges.groupBy("a").agg(F.min("b").alias("m"))
-    moved = edges.join(smallest, "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+    moved = _with_smallest(edges, smallest, hubs).where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
     return moved.union(smallest.select("a", F.col("m").alias("b"))).distinct()
 
 
@@ -67,12 +86,18 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFr
     """
     ends = edges.select(F.col(a).cast("long").alias("a"), F.col(b).cast("long").alias("b")).where("a <> b")
     current = written(ends.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "edges")
+    parts = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     seen = None
     while True:
-        row = current.agg(F.count("*").alias("n"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)")).alias("h")).first()
+        row = current.agg(
+            F.count("*").alias("n"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)")).alias("h"),
+            *(F.expr(f"approx_top_k({c}, {MOST_HUBS}, {TRACKED})").alias(f"most_{c}") for c in "ab"),
+        ).first()
         if row["n"] == 0 or (row["n"], row["h"]) == seen:
             break
         seen = (row["n"], row["h"])
-        current = written(_to_smallest_below(_to_smallest_all(current)), "edges")
+        # The first step joins on smaller ends, the second on larger ones; the first keeps how many edges these have.
+        small, large = (_frequent(row[f"most_{c}"], row["n"], parts) for c in "ba")
+        current = written(_to_smallest_below(_to_smallest_all(current, small), large), "edges")
     stars = current.select(F.col("a").alias("node"), F.col("b").alias("component"))
     return stars.union(stars.select("component", "component").distinct())
