@@ -83,6 +83,27 @@ def test_vector_links_match_all_pairs(spark):
     assert all(found[i]["n_links"] == 0 and found[i]["component_id"] == i for i in (900, 901, 902, 903))
 
 
+def test_recall_of_near_vectors_over_many_rows(spark):
+    rng = np.random.default_rng(8)
+    centres = np.repeat(rng.standard_normal((3_000, 48)), 4, axis=0)
+    vectors = np.concatenate([centres + 0.3 * rng.standard_normal(centres.shape), rng.standard_normal(48) + 0.05 * rng.standard_normal((1_500, 48))])
+    rows = spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id long, embedding array<double>")
+    found = embeddings.near_vectors(rows).toPandas().set_index("vec_id")["n_links"].sort_index().to_numpy()
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    links = np.concatenate([(unit[k : k + 1_000] @ unit.T >= 0.9).sum(1) - 1 for k in range(0, len(unit), 1_000)])
+    assert (found <= links).all()
+    assert found[:12_000].sum() >= 0.98 * links[:12_000].sum() > 0
+    assert (found[12_000:] == links[12_000:]).all()
+
+
+def test_components_with_nodes_of_many_edges(spark):
+    star = [(0, k) for k in range(1, 3_000)] + [(9_999, k) for k in range(5_000, 7_000)]
+    chain = [(k, k + 1) for k in range(20_000, 20_040)]
+    edges = spark.createDataFrame([*star, *chain, (2_999, 5_000), (7, 7), (None, 3)], "a long, b long")
+    found = {r["node"]: r["component"] for r in connected_components(edges).collect()}
+    assert found == dict.fromkeys([*range(3_000), *range(5_000, 7_000), 9_999], 0) | dict.fromkeys(range(20_000, 20_041), 20_000)
+
+
 def test_license_phrases_and_notices(spark):
     notice = "Permission is hereby granted, free of charge, to any lucky person obtaining a copy of this software"
     rows = [(1, "x Apache License, apache\nlicense"), (2, notice), (3, "apache the license"), *ODD[:3]]

@@ -3,9 +3,11 @@
 For vectors of length 1 a cosine is a distance. Random projections, cut into
 steps of a fixed width, send near vectors to the same step more often than far
 ones; a bucket is a run of such steps, and several tables of buckets make up for
-near vectors that one table parts. Vectors that meet in a bucket are compared
-exactly. Each vector carries its bucket in every table, so a pair that meets
-often is counted in the first table only, and pairs needn't be written out.
+near vectors that one table parts. In each bucket short sketches are compared
+first: a bit for the side of a random plane on which a vector lies. Only vectors
+whose sketch is near another's are sent to the bucket themselves and compared
+exactly. They carry their buckets in earlier tables, so a pair that meets often
+is counted in the first table only, and pairs needn't be written out.
 """
 
 from __future__ import annotations
@@ -25,6 +27,8 @@ from uptake.llm.components import connected_components, written
 WIDTH = 2.0
 #: Unlike vectors that may share a vector's bucket, on average, in one table.
 CHANCE_MATES = 100
+#: Bits of a sketch, and standard deviations by which a linked pair's differing bits may exceed their mean.
+SKETCH_BITS, SKETCH_SLACK = 256, 7
 
 
 def collision_chance(distance: float, width: float = WIDTH) -> float:
@@ -50,6 +54,24 @@ def buckets_of(vectors: np.ndarray, projections: int, tables: int, seed: int = 5
     return ((mixed.sum(2, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(32)).astype(np.uint32)
 
 
+def sketches_of(vectors: np.ndarray, seed: int = 6) -> np.ndarray:
+    """For each vector the sides of random planes on which it lies, as packed bits."""
+    planes = np.random.default_rng([seed, vectors.shape[1]]).standard_normal((vectors.shape[1], SKETCH_BITS))
+    return np.packbits(vectors @ planes > 0, axis=1)
+
+
+def sketch_distance(threshold: float) -> float:
+    """Differing sketch bits that a pair at this cosine exceeds less than once in a billion times."""
+    share = math.acos(max(-1.0, min(1.0, threshold))) / math.pi
+    return SKETCH_BITS * share + SKETCH_SLACK * math.sqrt(SKETCH_BITS * share * (1 - share)) + 1
+
+
+def _edges_of(groups: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Start and end of each run of equal values."""
+    edges = np.flatnonzero(np.r_[True, groups[1:] != groups[:-1], True])
+    return zip(edges[:-1], edges[1:])
+
+
 def _units(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Vectors of length 1 as bytes; null for those that can't be compared."""
 
@@ -92,18 +114,42 @@ def near_vectors(
                 found = buckets_of(np.frombuffer(b"".join(part["vector"]), np.float64).reshape(len(part), -1), projections, tables)
                 yield part.assign(buckets=[x.tobytes() for x in found], dims=size // 8, keys=list(found.astype(np.int64)))
 
+    def sketched(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for part in hashed(batches):
+            bits = sketches_of(np.frombuffer(b"".join(part["vector"]), np.float64).reshape(len(part), -1))
+            yield part[["node", "dims", "keys"]].assign(sketch=[x.tobytes() for x in bits])
+
+    least_alike = SKETCH_BITS - 2 * sketch_distance(threshold)
+
+    def promising(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in whole_groups(batches):
+            bits = np.unpackbits(np.frombuffer(b"".join(frame["sketch"]), np.uint8).reshape(len(frame), -1), axis=1)
+            signs, near = bits.astype(np.float32) * 2 - 1, np.zeros(len(frame), bool)
+            for low, high in _edges_of(frame["_group"].to_numpy()):
+                part = signs[low:high]
+                near[low:high] = (part @ part.T >= least_alike).sum(1) > 1  # each is near itself
+            yield frame.loc[near, ["node", "table"]]
+
+    short = distinct.mapInPandas(sketched, "node long, dims long, keys array<long>, sketch binary")
+    short = short.select("node", "dims", "sketch", F.posexplode("keys").alias("table", "key"))
+    met = meetings(short, ["dims", "table", "key"], "node").select("node", "table", "sketch", "_group")
+    wanted = met.mapInPandas(promising, "node long, table int").groupBy("node").agg(F.collect_set("table").alias("tables"))
     keyed = distinct.mapInPandas(hashed, "vector binary, node long, copies long, buckets binary, dims long, keys array<long>")
-    dealt = keyed.select("vector", "node", "copies", "buckets", "dims", F.posexplode("keys").alias("table", "key"))
+    dealt = written(
+        keyed.join(wanted, "node")
+        .select("vector", "node", "copies", "buckets", "dims", "keys", F.explode("tables").alias("table"))
+        .select("vector", "node", "copies", F.expr("substring(buckets, 1, 4 * table)").alias("buckets"), "dims", "table", F.col("keys")[F.col("table")].alias("key")),
+        "promising-vectors",
+    )
 
     def link(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in whole_groups(batches, 5_000):
             counts = np.zeros(len(frame), np.int64)
             copies, nodes, side, cross = (frame[c].to_numpy() for c in ("copies", "node", "_side", "_cross"))
             group, table = frame["_group"].to_numpy(), frame["table"].to_numpy()
-            edges = np.flatnonzero(np.r_[True, group[1:] != group[:-1], True])
 
-            def links(frame: pd.DataFrame = frame, counts: np.ndarray = counts) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-                for low, high in zip(edges[:-1], edges[1:]):
+            def links(frame: pd.DataFrame = frame, counts: np.ndarray = counts, group: np.ndarray = group) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+                for low, high in _edges_of(group):
                     part = frame.iloc[low:high]
                     if part["dims"].nunique() > 1 or part["table"].nunique() > 1:
                         raise ValueError("hashes of two buckets are equal")
@@ -112,7 +158,7 @@ def near_vectors(
                     if cross[low]:
                         i, j = (x[side[low + i] != side[low + j]] for x in (i, j))
                     yield low + i, low + j
-                    before = np.frombuffer(b"".join(part["buckets"]), np.uint32).reshape(high - low, -1)[:, : table[low]]
+                    before = np.frombuffer(b"".join(part["buckets"]), np.uint32).reshape(high - low, table[low])
                     for at in range(0, len(i), 100_000):
                         a, b = i[at : at + 100_000], j[at : at + 100_000]
                         first = ~(before[a] == before[b]).any(1)
