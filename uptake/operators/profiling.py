@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 
 from uptake.operators.aggregates import integer_columns, stack_columns, string_columns
 from uptake.operators.quantiles import column_quantiles
+from uptake.session import write_table
 
 TOP_K_BUCKETS = 64
 
@@ -215,7 +216,11 @@ def top_k_per_group(counts: DataFrame, group: str, order: Sequence[Column], k: i
 
 
 def value_profile(df: DataFrame, common: int = 10, extremes: int = 5) -> DataFrame:
-    """Commonest values of every column and the smallest and largest integer values, with shares."""
+    """Commonest values of every column and the smallest and largest integer values, with shares.
+
+    The table is read once: its value counts are written, and all else comes from them.
+    """
+    spark = df.sparkSession
     cols = df.columns
     numeric = set(integer_columns(df))
     stacked = df.select(F.explode(F.array(*[
@@ -223,10 +228,10 @@ def value_profile(df: DataFrame, common: int = 10, extremes: int = 5) -> DataFra
                  (F.col(c).cast("long") if c in numeric else F.lit(None).cast("long")).alias("number"))
         for c in cols
     ])).alias("_s")).select("_s.*")
-    counts = (stacked.where(F.col("value").isNotNull())
-              .groupBy("column", "value", "number").agg(F.count(F.lit(1)).alias("lines"))
-              .persist())
-    total = df.count()
+    every = spark.read.parquet(write_table(
+        stacked.groupBy("column", "value", "number").agg(F.count(F.lit(1)).alias("lines")), "value_counts"))
+    total = every.where(F.col("column") == cols[0]).agg(F.sum("lines")).first()[0]
+    counts = every.where(F.col("value").isNotNull())
     by_value = F.coalesce(F.col("number"), F.lit(0))
     commonest = top_k_per_group(counts, "column", [F.desc("lines"), by_value.asc(), F.col("value").asc()], common)
     integers = counts.where(F.col("number").isNotNull())
@@ -401,7 +406,8 @@ def cramers_v(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         F.struct(F.lit(k).alias("pair"), F.col(a).cast("string").alias("a"), F.col(b).cast("string").alias("b"))
         for k, (a, b) in enumerate(pairs)
     ])).alias("_c")).select("_c.*").where(F.col("a").isNotNull() & F.col("b").isNotNull())
-    table = cells.groupBy("pair", "a", "b").agg(F.count(F.lit(1)).cast("double").alias("o")).persist()
+    table = df.sparkSession.read.parquet(write_table(
+        cells.groupBy("pair", "a", "b").agg(F.count(F.lit(1)).cast("double").alias("o")), "level_counts"))
     rows_a = table.groupBy("pair", "a").agg(F.sum("o").alias("ra"))
     rows_b = table.groupBy("pair", "b").agg(F.sum("o").alias("cb"))
     totals = table.groupBy("pair").agg(F.sum("o").alias("n"))

@@ -19,6 +19,7 @@ from uptake.operators.aggregates import integer_columns, stack_columns, string_c
 from uptake.operators.ranks import rank_correlations
 from uptake.plans.model import feature_roles
 from uptake.plans.prepare import positional_join, prepare_features
+from uptake.session import write_table
 from uptake.sources.tables import SCHEMAS, campaign, mortgage
 
 ALERT_CARDINALITY = 50
@@ -69,7 +70,7 @@ def profile_alerts(spark: SparkSession, root: str) -> DataFrame:
     over 50% zeros) and high correlation (an integer column whose absolute
     pairwise-complete Pearson correlation with another exceeds 0.9).
     """
-    joined = positional_join(spark, root)
+    joined = spark.read.parquet(write_table(positional_join(spark, root), "aligned"))  # read three times below
     cols = joined.columns
     text = set(string_columns(joined))
     numeric = integer_columns(joined)
