@@ -117,6 +117,10 @@ def _groups(prints: DataFrame, max_bits: int) -> DataFrame:
     return distinct.join(components, "node", "left").select("fingerprint", F.coalesce("component", "node").alias("component_id"))
 
 
+#: Copies up to which their ids go to every task, about 60 MB; beyond it, they and the texts are shuffled.
+BROADCAST_COPIES = 1_000_000
+
+
 def keep_first_copies(
     docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", shingle_words: int = 5, max_bits: int = 3
 ) -> DataFrame:
@@ -137,7 +141,8 @@ def keep_first_copies(
         prints.groupBy("doc", "mark").count().where("count > 1").select(F.col("doc").alias("_doc"), F.col("mark").alias("_mark")), "repeated-rows"
     )
     same = (F.col(id_column) == F.col("_doc")) & (mark == F.col("_mark"))
-    kept = docs.join(copies, same, "left_anti")
+    few = copies.limit(BROADCAST_COPIES + 1).count() <= BROADCAST_COPIES
+    kept = docs.join(F.broadcast(copies) if few else copies, same, "left_anti")
     if repeated.isEmpty():
         return kept
     return kept.join(repeated, same, "left_anti").unionByName(kept.join(repeated, same, "left_semi").dropDuplicates([id_column, text_column]))
