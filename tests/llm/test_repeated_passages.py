@@ -74,3 +74,9 @@ def test_suffix_order_and_keys():
     text = bytes(data[:500])
     keys = passages.window_keys(np.frombuffer(b"some other bytes" + text, np.uint8), LEAST)
     assert (keys[16:] == passages.window_keys(np.frombuffer(text, np.uint8), LEAST)).all()
+
+
+def test_texts_that_share_less_than_a_passage(spark):
+    rng = random.Random(8)
+    almost = "".join(rng.choices("abcdefgh", k=LEAST - 1))
+    check(spark, [(i, f"{i}" * 60 + almost + f"{i}" * 60) for i in range(1, 5)])

@@ -333,7 +333,9 @@ def _repeats(rows: pd.DataFrame, least: int) -> pd.DataFrame:
         for i in np.flatnonzero((docs == lowest[number]) & np.isin(number, list(earlier))).tolist():
             ranges[at[i]], wanted[at[i]] = earlier[int(number[i])], True
     kept = rows[wanted]
-    return kept[["doc", "mark"]].assign(ranges=[ranges[i] + s for i, s in zip(np.flatnonzero(wanted).tolist(), kept["start"].tolist())])
+    found = [ranges[i] + s for i, s in zip(np.flatnonzero(wanted).tolist(), kept["start"].tolist())]
+    # As objects even where nothing is found: an empty column of numbers is no column of lists.
+    return kept[["doc", "mark"]].assign(ranges=pd.Series(found, kept.index, object))
 
 
 def repeated_ranges(texts: DataFrame, originals: DataFrame, least: int, crowded: int = CROWDED) -> DataFrame:
