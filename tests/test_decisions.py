@@ -80,3 +80,12 @@ def test_keys_match_counting_every_combination(spark, n):
             if single == n:
                 unique.add(chosen)
             assert found[tuple(names[c] for c in chosen)] == (len(counts), single, max(counts.values(), default=0), minimal)
+
+
+def test_combinations_are_counted_where_their_rows_lie(spark):
+    cells = spark.range(3000).selectExpr("id % 500 as a", "id % 7 as b", "id % 11 as c", "1L as _n")
+    sets = [("a",), ("a", "b"), ("a", "c"), ("a", "b", "c")]
+    groups = keys.grouped_by_sets(cells.repartition(8, "a"), ["a", "b", "c"], sets, "a")
+    plan = groups._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+    assert [r["count"] for r in groups.groupBy("_k").count().orderBy("_k").collect()] == [500, 3000, 3000, 3000]
