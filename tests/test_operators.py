@@ -259,3 +259,10 @@ def test_out_of_bag_accuracy_matches_per_tree_scoring(spark):
     per_row = pd.concat(frames).groupby("id").agg(y=("y", "first"), p=("p", "mean"))
     assert got.oob_rows == len(per_row)
     assert got.oob_accuracy == pytest.approx(((per_row.p > 0.5).astype(float) == per_row.y).mean())
+
+
+def test_characters_are_counted_in_one_scan(spark):
+    table = spark.createDataFrame([("añ漢a",), ("𝄞a",), ("",), (None,)], "name string")
+    found = R.char_counts(table, "t")
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("LogicalRDD") == 1
+    assert {r["character"]: (r["occurrences"], r["values"]) for r in found.collect()} == {"a": (3, 2), "ñ": (1, 1), "漢": (1, 1), "𝄞": (1, 1)}

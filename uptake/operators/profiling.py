@@ -335,14 +335,13 @@ def char_counts(df: DataFrame, table: str, columns: Sequence[str] | None = None)
     cols = list(columns or string_columns(df))
     distinct = (stack_columns(df, cols).where(F.col("value").isNotNull())
                 .groupBy("column", "value").agg(F.count(F.lit(1)).alias("_copies")))
-    chars = F.expr("transform(sequence(1, char_length(value)), i -> substring(value, i, 1))")
-    split = distinct.where(F.char_length("value") > 0).select("column", "_copies", chars.alias("_chars"))
-    every = split.select("column", F.explode("_chars").alias("character"),
-                         F.col("_copies").alias("_occ"), F.lit(0).cast("long").alias("_val"))
-    first = split.select("column", F.explode(F.array_distinct("_chars")).alias("character"),
-                         F.lit(0).cast("long").alias("_occ"), F.col("_copies").alias("_val"))
-    return (every.unionByName(first).groupBy("column", "character")
-            .agg(F.sum("_occ").cast("long").alias("occurrences"), F.sum("_val").cast("long").alias("values"))
+    split = distinct.where(F.char_length("value") > 0).select("column", "_copies", F.split("value", "").alias("_chars"))
+    # All characters of a value, then each different one once more.
+    every = split.select("column", "_copies", F.size("_chars").alias("_size"), F.posexplode(F.concat("_chars", F.array_distinct("_chars"))).alias("_at", "character"))
+    again = F.col("_at") >= F.col("_size")
+    return (every.groupBy("column", "character")
+            .agg(F.sum(F.when(again, 0).otherwise(F.col("_copies"))).cast("long").alias("occurrences"),
+                 F.sum(F.when(again, F.col("_copies")).otherwise(0)).cast("long").alias("values"))
             .select(F.lit(table).alias("table"), "column", "character", "occurrences", "values"))
 
 
