@@ -266,3 +266,11 @@ def test_characters_are_counted_in_one_scan(spark):
     found = R.char_counts(table, "t")
     assert found._jdf.queryExecution().optimizedPlan().toString().count("LogicalRDD") == 1
     assert {r["character"]: (r["occurrences"], r["values"]) for r in found.collect()} == {"a": (3, 2), "ñ": (1, 1), "漢": (1, 1), "𝄞": (1, 1)}
+
+
+def test_rank_pairs_are_split_along_the_column_with_fewer_values(spark):
+    from uptake.operators.ranks import pair_cells
+
+    cells, pairs = pair_cells(spark.range(300).selectExpr("id as many", "id % 3 as few"), ["many", "few"])
+    assert pairs == [("many", "few")]
+    assert cells.select("x").distinct().count() == 3 and cells.select("y").distinct().count() == 300

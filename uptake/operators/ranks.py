@@ -17,12 +17,13 @@ rows in the left half of each block of 2^(k+1) x-ranks are counted below
 each row of the right half, by a prefix count over y within the block. All
 levels are stacked into one prefix pass, so the work is
 O(cells * log(distinct x)) spread over the cluster, with no pairwise
-comparison within a group.
+comparison within a group. Both statistics are the same with x and y exchanged, so
+x is the column of a pair that has fewer distinct values, and each pair has
+only as many levels as its own x ranks need.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -58,12 +59,18 @@ def prefix_before(df: DataFrame, group: Sequence[str], order: str, weight: Colum
 
 
 def pair_cells(df: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, list[tuple[str, str]]]:
-    """Distinct ``(pair, x, y)`` with row count ``c`` for every unordered column pair, in column order."""
+    """Distinct ``(pair, x, y)`` with row count ``c`` for every unordered column pair, in column order.
+
+    ``x`` is the column with fewer distinct values, by an estimate.
+    """
     cols = list(columns)
     pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i + 1:]]
+    if not pairs:
+        return df.sparkSession.createDataFrame([], "pair int, x double, y double, c long"), pairs
+    distinct = df.agg(*(F.approx_count_distinct(c).alias(c) for c in cols)).first().asDict()
     stacked = df.select(F.explode(F.array(*[
-        F.struct(F.lit(k).alias("pair"), F.col(a).cast("double").alias("x"), F.col(b).cast("double").alias("y"))
-        for k, (a, b) in enumerate(pairs)
+        F.struct(F.lit(k).alias("pair"), F.col(x).cast("double").alias("x"), F.col(y).cast("double").alias("y"))
+        for k, (x, y) in enumerate(sorted(pair, key=distinct.get) for pair in pairs)
     ])).alias("_p")).select("_p.*").where(F.col("x").isNotNull() & F.col("y").isNotNull())
     cells = stacked.groupBy("pair", "x", "y").agg(F.count(F.lit(1)).alias("c"))
     return cells, pairs
@@ -134,10 +141,10 @@ def dominance_counts(cells: DataFrame) -> DataFrame:
     """Per cell ``(pair, x, y)``: ``ll``, the rows of its pair with smaller x and smaller y."""
     dense = prefix_before(cells.select("pair", "x").distinct(), ["pair"], "x", F.lit(1)).select(
         "pair", "x", F.col("before").alias("xr"))
-    most = dense.agg(F.max("xr")).first()[0]
-    levels = max(1, math.ceil(math.log2(most + 1))) if most else 1
-    ranked = cells.join(dense, ["pair", "x"])
-    stacked = ranked.select("pair", "x", "y", "c", F.explode(F.sequence(F.lit(0), F.lit(levels - 1))).alias("k"),
+    # As many levels as the pair's largest rank has binary digits.
+    levels = dense.groupBy("pair").agg(F.length(F.bin(F.max("xr"))).alias("levels"))
+    ranked = cells.join(dense.join(F.broadcast(levels), "pair"), ["pair", "x"])
+    stacked = ranked.select("pair", "x", "y", "c", F.explode(F.sequence(F.lit(0), F.col("levels") - 1)).alias("k"),
                             "xr")
     stacked = stacked.select(
         "pair", "x", "y", "c", "k",
