@@ -274,3 +274,10 @@ def test_rank_pairs_are_split_along_the_column_with_fewer_values(spark):
     cells, pairs = pair_cells(spark.range(300).selectExpr("id as many", "id % 3 as few"), ["many", "few"])
     assert pairs == [("many", "few")]
     assert cells.select("x").distinct().count() == 3 and cells.select("y").distinct().count() == 300
+
+
+def test_tree_statistics_of_all_cores_fit_an_executor():
+    from uptake.presets import TREE_TRAINING
+
+    cores, heap_mb = 4, 6000
+    assert 2 * cores * TREE_TRAINING["maxMemoryInMB"] <= heap_mb / 2
