@@ -281,3 +281,10 @@ def test_tree_statistics_of_all_cores_fit_an_executor():
 
     cores, heap_mb = 4, 6000
     assert 2 * cores * TREE_TRAINING["maxMemoryInMB"] <= heap_mb / 2
+
+
+def test_splits_count_few_hash_buckets(spark):
+    from uptake.operators.splits import BUCKET_SHIFT, hash_order
+
+    buckets = spark.range(100_000).select(F.shiftright(hash_order(1, ["id"]), BUCKET_SHIFT)).distinct().count()
+    assert buckets <= 2 ** 14
