@@ -288,3 +288,11 @@ def test_splits_count_few_hash_buckets(spark):
 
     buckets = spark.range(100_000).select(F.shiftright(hash_order(1, ["id"]), BUCKET_SHIFT)).distinct().count()
     assert buckets <= 2 ** 14
+
+
+def test_second_split_reads_the_written_first_one(spark):
+    from uptake.plans.model import assign_parts
+
+    rows = assign_parts(spark.range(100).selectExpr("id as line_no", "cast(id % 9 = 0 as int) as created_account"))
+    assert rows.count() == 100
+    assert rows.inputFiles() and all("holdout-parts" in file for file in rows.inputFiles())
