@@ -2,11 +2,12 @@
 
 import random
 from collections import Counter
+from dataclasses import replace
 from itertools import combinations
 
 import pytest
 
-from uptake.operators.features import fit_feature_plan
+from uptake.operators.features import fit_feature_plan, fit_preparation
 from uptake.operators.trees import leaf_contributions, leaf_statistics
 from uptake.plans import decisions, keys
 from uptake.plans.model import fit_model, predict, tree_estimator
@@ -65,6 +66,19 @@ def test_contributions_add_up_to_the_probability(spark):
     assert all(base + moved[i] == pytest.approx(p) for i, p in scores.items())
 
 
+def test_leaving_a_column_out_of_the_vector_equals_preparing_without_it(spark):
+    rows = [(i % 7 or None, i % 5, "xyz"[i % 3], "ab"[i % 2]) for i in range(60)]
+    table = spark.createDataFrame(rows, "age long, hours long, town string, sex string")
+    numeric, categorical = ["age", "hours"], ["town", "sex"]
+    plan = fit_feature_plan(table, numeric, categorical)
+    whole = fit_preparation(table, plan).transform(table)
+    columns = ["age", "hours", "town", "town", "town", "sex", "sex"]
+    for name in numeric + categorical:
+        less = replace(plan, numeric=tuple(c for c in numeric if c != name), categorical=tuple(c for c in categorical if c != name))
+        expected = [r["features"].toArray().tolist() for r in fit_preparation(table, less).transform(table).collect()]
+        assert [r["_kept"].toArray().tolist() for r in decisions.without(name, columns).transform(whole).collect()] == expected
+
+
 @pytest.mark.parametrize("n", [0, 1, 200])
 def test_keys_match_counting_every_combination(spark, n):
     rng = random.Random(n)
